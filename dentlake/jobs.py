@@ -16,10 +16,10 @@ from dentlake.functions import labels
 from dentlake.functions.casts import lenient_double, lenient_int
 from dentlake.operators import audits, cleaning, reporting
 from dentlake.operators.ordering import number_rows
-from dentlake.plans import stages
+from dentlake.plans import daily, incremental, mart, shards, stages
 from dentlake.schema import NULL_COUNT_COLUMN, REPORT_SCHEMA, REPORT_YEAR, cleansed_schema
 from dentlake.session import scratch_path
-from dentlake.sources import files, shard_text
+from dentlake.sources import files, jdbc, landing, shard_text
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -289,3 +289,123 @@ def cleansed_by_year_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = files.read_parquet(spark, out).where(F.col("build_year") == REPORT_YEAR)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in cleansed_schema().fields])
 
+
+
+# Shard bookkeeping.
+
+
+def missing_shard_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed shards with neither landed rows nor arrived text."""
+    return shards.missing_shards(
+        table(spark, tables_dir, "shard_listing"),
+        raw_rows(spark, tables_dir),
+        table(spark, tables_dir, "shard_lines"),
+    )
+
+
+def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed shards that still need landing, with their attempts and last status."""
+    return shards.shards_to_resume(
+        table(spark, tables_dir, "shard_listing"), table(spark, tables_dir, "landing_log")
+    )
+
+
+def land_listed_shards(
+    spark: SparkSession, tables_dir: str, shard_paths: list[str], raw_dir: str
+) -> DataFrame:
+    """Land gzip shard files into ``raw_dir``; records landed per shard, with its listed id."""
+    counts = landing.land_shards(spark, shard_paths, raw_dir)
+    ids = table(spark, tables_dir, "shard_listing").select("shard_id", "shard_file").distinct()
+    return counts.join(ids, "shard_file", "left").select("shard_id", "shard_file", "landed_rows")
+
+
+# The mart.
+
+
+def _report_csv(spark: SparkSession, tables_dir: str) -> str:
+    """Cleanse and report the landed rows; return the report's CSV folder."""
+    cleansed = scratch_path(spark, "cleansed")
+    report = scratch_path(spark, "report")
+    stages.cleanse_stage(raw_rows(spark, tables_dir), cleansed)
+    stages.report_stage(spark, cleansed, report)
+    return report
+
+
+def mart_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the report CSV, then load its whole folder into the emptied mart by position."""
+    return mart.bulk_load(spark, _report_csv(spark, tables_dir))
+
+
+def mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the mart with the report and define the 2016 top-ten view over it."""
+    mart.bulk_load(spark, _report_csv(spark, tables_dir))
+    return mart.define_top_view(spark)
+
+
+def mart_year_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the mart from landed rows, then reload only the years the arrived shards touch."""
+    landed = raw_rows(spark, tables_dir)
+    batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
+    sums_dir, report_dir = scratch_path(spark, "sums"), scratch_path(spark, "report")
+    incremental.start_report(landed, sums_dir, report_dir)
+    mart.create_mart_table(spark, scratch_path(spark, "mart"))
+    mart.overwrite_years(spark, files.read_parquet(spark, report_dir))
+    batch_id = incremental.batch_id_of(batch)
+    seen_dir = scratch_path(spark, "seen")
+    incremental.add_batch_sums(spark, landed, batch, sums_dir, seen_dir, batch_id)
+    years = incremental.touched_years(batch)
+    mart.overwrite_years(spark, incremental.year_report(spark, sums_dir, years))
+    return mart.mart_rows(spark)
+
+
+def jdbc_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite the configured database table with the report and read it back."""
+    url, name, props = jdbc.connection_settings(spark)
+    jdbc.write_table(report_rows(spark, tables_dir), url, name, props)
+    back = jdbc.read_table(spark, url, name, props)
+    return back.select(
+        F.col("build_year").cast("int"),
+        F.col("country").cast("string"),
+        F.col("make").cast("string"),
+        F.col("model").cast("string"),
+        F.col("avg_amount_damage").cast("double"),
+    )
+
+
+# Incremental merges of newly arrived shards.
+
+
+def cleanse_new_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleanse the landed rows, then append the cleansed new rows of the arrived shards."""
+    landed = raw_rows(spark, tables_dir)
+    batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
+    cleansed_dir, seen_dir = scratch_path(spark, "cleansed"), scratch_path(spark, "seen")
+    incremental.start_cleansed(landed, cleansed_dir)
+    return incremental.merge_cleansed(
+        spark, landed, batch, cleansed_dir, seen_dir, incremental.batch_id_of(batch)
+    )
+
+
+def report_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report the landed rows, then update only the groups the arrived shards touch."""
+    landed = raw_rows(spark, tables_dir)
+    batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
+    sums_dir, report_dir = scratch_path(spark, "sums"), scratch_path(spark, "report")
+    incremental.start_report(landed, sums_dir, report_dir)
+    return incremental.merge_report(
+        spark, landed, batch, sums_dir, report_dir, scratch_path(spark, "seen"),
+        incremental.batch_id_of(batch),
+    )
+
+
+def daily_scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run over the landed rows and the arrived shards; returns the published view."""
+    folders = daily.RunFolders(
+        landed=scratch_path(spark, "landed"),
+        cleansed=scratch_path(spark, "cleansed"),
+        report=scratch_path(spark, "report"),
+        mart=scratch_path(spark, "mart"),
+    )
+    return daily.daily_run(
+        spark, raw_rows(spark, tables_dir), table(spark, tables_dir, "shard_lines"), folders
+    )

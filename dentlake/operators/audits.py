@@ -109,16 +109,16 @@ def shard_row_audit(raw: DataFrame, threshold: int = NULL_THRESHOLD) -> DataFram
     )
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
+def row_fingerprint(columns: Sequence[str], struct: str | None = None) -> Column:
     """A 64-bit hash of the values of ``columns`` that tells null apart from any value.
 
-    A bit mask of the null positions is hashed with the values, because the
+    The null flags of all columns are hashed with the values, because the
     plain hash skips nulls and would give ('a', null) and (null, 'a') one value.
+    With ``struct``, the columns are read as fields of that struct column.
     """
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(columns):
-        mask = mask.bitwiseOR(F.when(F.col(quoted(c)).isNull(), F.lit(1 << i)).otherwise(0))
-    return F.xxhash64(mask, *[F.col(quoted(c)) for c in columns])
+    cols = [F.col(f"{quoted(struct)}.{quoted(c)}") if struct else F.col(quoted(c)) for c in columns]
+    flags = F.array(*[c.isNull() for c in cols])
+    return F.xxhash64(flags, *cols)
 
 
 def approx_duplicate_audit(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
