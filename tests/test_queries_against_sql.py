@@ -6,6 +6,7 @@ import pytest
 
 from dentlake import jobs
 from dentlake.operators import audits_sql, cleaning_sql, reporting_sql
+from dentlake.plans import incremental_sql, shards_sql
 from dentlake.sources import shard_text_sql
 
 from conftest import assert_same_rows, data_dir
@@ -49,6 +50,14 @@ CASES = {
     "csv_scan": (jobs.csv_scan, shard_text_sql.SHARD_RECORDS),
     "ragged_line_report": (jobs.ragged_line_report, shard_text_sql.RAGGED_LINES),
     "shard_header_check": (jobs.shard_header_check, shard_text_sql.HEADER_CHECK),
+    "missing_shard_check": (jobs.missing_shard_check, shards_sql.MISSING_SHARDS),
+    "resume_stopped_run": (jobs.resume_stopped_run, shards_sql.SHARDS_TO_RESUME),
+    "mart_bulk_load": (jobs.mart_bulk_load, reporting_sql.DAMAGE_REPORT),
+    "mart_view": (jobs.mart_view, reporting_sql.TOP_TEN_OF_2016),
+    "mart_year_overwrite": (jobs.mart_year_overwrite, incremental_sql.REPORT_OF_UNION),
+    "cleanse_new_shards": (jobs.cleanse_new_shards, incremental_sql.CLEANSED_ROWS_OF_UNION),
+    "report_incremental_merge": (jobs.report_incremental_merge, incremental_sql.REPORT_OF_UNION),
+    "daily_scheduled_run": (jobs.daily_scheduled_run, incremental_sql.TOP_TEN_OF_2016_OF_UNION),
 }
 
 
