@@ -31,12 +31,18 @@ def balanced_sum(terms: Sequence[Column]) -> Column:
     return items[0]
 
 
-def null_count(columns: Iterable[str]) -> Column:
+def null_count(columns: Iterable[str], same_type: bool = False) -> Column:
     """Number of null values among the given columns, as an int.
 
-    Only null counts: empty text, blanks and NaN are values.
+    Only null counts: empty text, blanks and NaN are values.  With
+    ``same_type`` (all columns of one type, such as raw CSV text) the count is
+    the array size minus its non-null size, a smaller generated expression
+    than one addition per column.
     """
-    return balanced_sum([F.col(quoted(c)).isNull().cast("int") for c in columns]).cast("int")
+    cols = [F.col(quoted(c)) for c in columns]
+    if same_type:
+        return (F.lit(len(cols)) - F.size(F.array_compact(F.array(*cols)))).cast("int")
+    return balanced_sum([c.isNull().cast("int") for c in cols]).cast("int")
 
 
 def null_safe_equal(left, right, columns: Iterable[str]) -> Column:

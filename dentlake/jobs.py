@@ -32,9 +32,9 @@ def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "damage_raw")
 
 
-def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The damage report of the landed rows, computed lazily."""
-    return reporting.damage_report(cleaning.cleanse(raw_rows(spark, tables_dir)))
+def report_rows(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """The damage report of the landed rows (of one build year if given), computed lazily."""
+    return reporting.damage_report(cleaning.cleanse(raw_rows(spark, tables_dir), year=year))
 
 
 # Row-level operators over the raw rows.
@@ -205,7 +205,7 @@ def grouped_average_with_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def year_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows of build year 2016."""
-    return reporting.year_slice(report_rows(spark, tables_dir))
+    return reporting.year_slice(report_rows(spark, tables_dir, REPORT_YEAR))
 
 
 def rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_n_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten report rows per country for 2016."""
-    return reporting.top_n_per_group(report_rows(spark, tables_dir))
+    return reporting.top_n_per_group(report_rows(spark, tables_dir, REPORT_YEAR))
 
 
 def top_n_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_damage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows to the 2016 top ten make/model pairs per country, as one lazy plan."""
-    return reporting.top_n_per_group(report_rows(spark, tables_dir))
+    return reporting.top_n_per_group(report_rows(spark, tables_dir, REPORT_YEAR))
 
 
 def mart_length_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,8 @@ def null_threshold_filter(
 
 
 def non_empty(column: Column) -> Column:
-    """True when a text value is neither null nor the empty string."""
-    return column.isNotNull() & (column != "")
+    """True when a text value is neither null nor the empty string (never null itself)."""
+    return F.coalesce(F.length(column) > 0, F.lit(False))
 
 
 def non_empty_filter(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -95,7 +95,7 @@ def cleanse_rejection(threshold: int = NULL_THRESHOLD, min_year: int = MIN_BUILD
     normalised label or raw year, then a year that is unreadable or too old.
     Expects the CSV columns in raw form.
     """
-    nulls = null_count(CSV_COLUMNS)
+    nulls = null_count(CSV_COLUMNS, same_type=True)
     make = normalize_label("make")
     model = normalize_label("model")
     year_text = F.col("build_year")
@@ -108,20 +108,27 @@ def cleanse_rejection(threshold: int = NULL_THRESHOLD, min_year: int = MIN_BUILD
     )
 
 
-def keep_condition(threshold: int = NULL_THRESHOLD, min_year: int = MIN_BUILD_YEAR) -> Column:
+def keep_condition(
+    threshold: int = NULL_THRESHOLD, min_year: int = MIN_BUILD_YEAR, year: int | None = None
+) -> Column:
     """Per-row predicate on raw CSV values: True when cleansing keeps the row.
 
     It depends only on the row's own values, so it gives the same answer for
     every copy of a row and may be applied before or after deduplication.
+    With ``year``, only rows of that build year are kept.  The cheap and
+    selective year tests come first, so the label normalisation runs only
+    for rows that pass them.
     """
-    nulls = null_count(CSV_COLUMNS)
-    year = lenient_int("build_year")
+    year_value = lenient_int("build_year")
+    cond = year_value >= min_year
+    if year is not None:
+        cond = (year_value == year) & cond
     return (
-        (nulls <= threshold)
+        cond
+        & (null_count(CSV_COLUMNS, same_type=True) <= threshold)
+        & non_empty(F.col("build_year"))
         & non_empty(normalize_label("make"))
         & non_empty(normalize_label("model"))
-        & non_empty(F.col("build_year"))
-        & (year >= min_year)
     )
 
 
@@ -135,12 +142,24 @@ def cleansed_projection() -> list[Column]:
             cols.append(lenient_int(c).alias(c))
         else:
             cols.append(F.col(c))
-    cols.append(null_count(CSV_COLUMNS).alias(NULL_COUNT_COLUMN))
+    cols.append(null_count(CSV_COLUMNS, same_type=True).alias(NULL_COUNT_COLUMN))
     return cols
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """One copy of rows equal in ``columns`` (null equal to null), keeping only those columns.
+
+    The rows are grouped on a single struct of the columns: the grouping is
+    exact (byte equality of the values, nulls equal) and hashes one key
+    instead of many.  Partial aggregation before the shuffle still collapses
+    copies of a hot row within each task.
+    """
+    row = F.struct(*[F.col(quoted(c)) for c in columns]).alias("_row")
+    return df.select(row).distinct().select(*[F.col("_row")[c].alias(c) for c in columns])
+
+
 def cleanse(raw: DataFrame, threshold: int = NULL_THRESHOLD,
-            min_year: int = MIN_BUILD_YEAR) -> DataFrame:
+            min_year: int = MIN_BUILD_YEAR, year: int | None = None) -> DataFrame:
     """Raw damage rows to cleansed rows (29 columns).
 
     Semantics: one copy of rows equal in the 28 CSV columns, at most
@@ -150,10 +169,12 @@ def cleanse(raw: DataFrame, threshold: int = NULL_THRESHOLD,
 
     Plan: every rule is a function of the row's raw values, so the filter runs
     before the deduplicating shuffle and rejected rows are never shuffled.
-    Landing columns and any other extra columns are ignored.
+    Landing columns and any other extra columns are ignored.  With ``year``,
+    only the cleansed rows of that build year are produced, filtered at the
+    scan.
     """
-    rows = raw.select(*CSV_COLUMNS).where(keep_condition(threshold, min_year))
-    return rows.distinct().select(*cleansed_projection())
+    rows = raw.select(*CSV_COLUMNS).where(keep_condition(threshold, min_year, year))
+    return distinct_rows(rows).select(*cleansed_projection())
 
 
 def cleanse_in_order(raw: DataFrame, threshold: int = NULL_THRESHOLD,
