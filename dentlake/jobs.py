@@ -264,21 +264,17 @@ def ragged_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sinks.
 
 
-def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the raw rows over an earlier dataset in a folder and read the folder back."""
-    out = scratch_path(spark, "parquet-sink")
-    raw = raw_rows(spark, tables_dir)
-    files.write_parquet(raw.limit(1).select(F.lit("earlier content").alias("old")), out)
-    files.write_parquet(raw, out)
+def parquet_sink(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Overwrite a Parquet folder with all raw rows and read the folder back."""
+    out = target or scratch_path(spark, "parquet-sink")
+    files.write_parquet(raw_rows(spark, tables_dir), out)
     return files.read_parquet(spark, out)
 
 
-def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the report as CSV with a header over earlier output and read it back."""
-    out = scratch_path(spark, "csv-sink")
-    report = report_rows(spark, tables_dir)
-    files.write_csv(report.limit(1), out, single_file=True)
-    files.write_csv(report, out)
+def csv_sink(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Overwrite a folder with the report as CSV (a header line per file) and read it back."""
+    out = target or scratch_path(spark, "csv-sink")
+    files.write_csv(report_rows(spark, tables_dir), out)
     return files.read_csv(spark, out, REPORT_SCHEMA)
 
 
