@@ -44,7 +44,7 @@ def deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw rows over all 30 columns, written once with the counts logged."""
     raw = raw_rows(spark, tables_dir)
     out = scratch_path(spark, "deduplicated")
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = cleaning.count_copies(raw, raw.columns)
     seen = Observation("deduplicate")
     observed = grouped.observe(
         seen, F.sum("_copies").alias("read"), F.count(F.lit(1)).alias("kept")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dentlake.functions.columns import null_count, quoted
 from dentlake.functions.labels import normalize_label
-from dentlake.operators.cleaning import cleanse_rejection, non_empty
+from dentlake.operators.cleaning import cleanse_rejection, count_copies, non_empty
 from dentlake.schema import (
     CSV_COLUMNS,
     LABEL_COLUMNS,
@@ -170,7 +170,7 @@ def rejected_rows_report(raw: DataFrame) -> DataFrame:
     duplicates of a group are its copies beyond the first, and the group's
     first copy is judged by the remaining rules.  All four reasons appear.
     """
-    groups = raw.groupBy(*CSV_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = count_copies(raw.select(*CSV_COLUMNS))
     reason = cleanse_rejection()
     totals = groups.agg(
         F.coalesce(F.sum("_copies") - F.count(F.lit(1)), F.lit(0)).alias("duplicate"),

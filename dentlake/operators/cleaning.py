@@ -146,6 +146,19 @@ def cleansed_projection() -> list[Column]:
     return cols
 
 
+def count_copies(df: DataFrame, columns: Sequence[str] = CSV_COLUMNS, name: str = "_copies") -> DataFrame:
+    """Distinct rows over ``columns`` with ``name``, the number of input rows each stands for.
+
+    Rows are grouped on one struct of the values (exact, nulls equal), which
+    hashes one key instead of many; counts combine in each task before the
+    shuffle, so a row copied many times sends one record per task.
+    """
+    grouped = df.groupBy(F.struct(*[F.col(quoted(c)) for c in columns]).alias("_row")).agg(
+        F.count(F.lit(1)).alias(name)
+    )
+    return grouped.select(*[F.col("_row")[c].alias(c) for c in columns], name)
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
     """One copy of rows equal in ``columns`` (null equal to null), keeping only those columns.
 
