@@ -65,3 +65,17 @@ def is_missing_amount(amount: Column) -> Column:
 def amount_or_zero(amount: Column) -> Column:
     """Replace a null or NaN amount by 0.0; negative and infinite values stay."""
     return F.coalesce(F.nanvl(amount, F.lit(0.0)), F.lit(0.0))
+
+
+# reported_at comes in three text forms: 'yyyy-MM-dd HH:mm:ss[.ffffff]',
+# ISO 'yyyy-MM-ddTHH:mm:ss[.ffffff]Z' and 'dd/MM/yyyy'.
+_DATE_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]"
+_DAY_MONTH_YEAR_TEXT = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+
+
+def report_date(value: Column | str) -> Column:
+    """The calendar date of a reported_at text in any of its three forms, else null."""
+    text = as_column(value)
+    return F.when(
+        text.rlike(_DATE_TIME_TEXT), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    ).when(text.rlike(_DAY_MONTH_YEAR_TEXT), F.try_to_date(text, "dd/MM/yyyy"))

@@ -405,3 +405,20 @@ def daily_scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_run(
         spark, raw_rows(spark, tables_dir), table(spark, tables_dir, "shard_lines"), folders
     )
+
+
+# Added audits of landing health.
+
+
+def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed shard: rows, late rows (reported 30+ days before landing), unreadable dates."""
+    return audits.late_row_audit(raw_rows(spark, tables_dir))
+
+
+def shard_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed shard: declared, landed and written row counts, and whether they agree."""
+    return shards.row_reconciliation(
+        table(spark, tables_dir, "shard_listing"),
+        raw_rows(spark, tables_dir),
+        table(spark, tables_dir, "landing_log"),
+    )

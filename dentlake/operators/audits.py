@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dentlake.functions.casts import report_date
 from dentlake.functions.columns import null_count, quoted
 from dentlake.functions.labels import normalize_label
 from dentlake.operators.cleaning import cleanse_rejection, count_copies, non_empty
@@ -181,3 +182,25 @@ def rejected_rows_report(raw: DataFrame) -> DataFrame:
           for r in REJECTION_REASONS]
     )
     return totals.select(F.inline(rows))
+
+
+# A row is late when it was reported at least this many days before it landed.
+LATE_AFTER_DAYS = 30
+
+
+def late_row_audit(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per shard: rows, rows reported ``days`` or more days before they landed, and
+    rows whose reported_at is missing or unreadable.
+
+    Days are counted between calendar dates.  One aggregation per shard id,
+    combined in each task before the shuffle.
+    """
+    reported = report_date("reported_at")
+    lag = F.datediff(F.to_date("landed_at"), reported)
+    return raw.groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag >= days).alias("late_rows"),
+        F.count_if(F.col("reported_at").isNull()).alias("missing_reported_at"),
+        F.count_if(F.col("reported_at").isNotNull() & reported.isNull()).alias("unreadable_reported_at"),
+        F.max(lag).alias("max_days_late"),
+    )

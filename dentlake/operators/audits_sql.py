@@ -71,3 +71,17 @@ UNION ALL SELECT 'too_many_nulls', count(*) FILTER (WHERE reason = 'too_many_nul
 UNION ALL SELECT 'empty_label_or_year', count(*) FILTER (WHERE reason = 'empty_label_or_year') FROM r
 UNION ALL SELECT 'old_or_bad_year', count(*) FILTER (WHERE reason = 'old_or_bad_year') FROM r
 """
+
+_REPORTED_DATE = r"""CASE
+  WHEN regexp_matches(reported_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]') THEN try_strptime(substr(reported_at, 1, 10), '%Y-%m-%d')::DATE
+  WHEN regexp_full_match(reported_at, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(reported_at, '%d/%m/%Y')::DATE
+END"""
+
+LATE_ROWS_PER_SHARD = f"""
+SELECT shard_id, count(*) AS rows,
+       count(*) FILTER (WHERE date_diff('day', {_REPORTED_DATE}, landed_at::DATE) >= 30) AS late_rows,
+       count(*) FILTER (WHERE reported_at IS NULL) AS missing_reported_at,
+       count(*) FILTER (WHERE reported_at IS NOT NULL AND ({_REPORTED_DATE}) IS NULL) AS unreadable_reported_at,
+       max(date_diff('day', {_REPORTED_DATE}, landed_at::DATE))::INTEGER AS max_days_late
+FROM damage_raw GROUP BY shard_id
+"""

@@ -49,3 +49,37 @@ def shards_to_resume(listing: DataFrame, attempts: DataFrame) -> DataFrame:
         F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
         "last_status",
     )
+
+
+def row_reconciliation(listing: DataFrame, landed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per listed shard: rows the source declares, rows landed and rows the landing wrote.
+
+    declared_rows comes from the shard's latest listing entry; landed_rows
+    counts its rows in the landed data (0 when none); written_rows is what its
+    latest successful attempt reported (null when none).  ``consistent`` is
+    true when all known figures agree.
+    """
+    latest = listing.groupBy("shard_id").agg(
+        F.min("shard_file").alias("shard_file"),
+        F.max_by("declared_rows", F.struct("listed_at", "declared_rows")).alias("declared_rows"),
+    )
+    landed_counts = landed.groupBy("shard_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    written = (
+        attempts.where(F.col("status") == "ok")
+        .groupBy("shard_id")
+        .agg(F.max_by("rows_written", F.struct("attempt", "run_id")).alias("written_rows"))
+    )
+    joined = latest.join(landed_counts, "shard_id", "left").join(written, "shard_id", "left")
+    landed_rows = F.coalesce("landed_rows", F.lit(0)).cast("long")
+    agree = (
+        F.coalesce(F.col("declared_rows") == landed_rows, F.lit(True))
+        & F.coalesce(F.col("written_rows") == landed_rows, F.lit(True))
+    )
+    return joined.select(
+        "shard_id",
+        "shard_file",
+        "declared_rows",
+        landed_rows.alias("landed_rows"),
+        "written_rows",
+        agree.alias("consistent"),
+    )

@@ -19,3 +19,15 @@ LEFT JOIN (
 ) a ON l.shard_id = a.shard_id
 WHERE NOT coalesce(a.landed, FALSE)
 """
+
+ROW_RECONCILIATION = """
+SELECT l.shard_id, l.shard_file, l.declared_rows, coalesce(d.landed_rows, 0) AS landed_rows, w.written_rows,
+       coalesce(l.declared_rows = coalesce(d.landed_rows, 0), TRUE)
+         AND coalesce(w.written_rows = coalesce(d.landed_rows, 0), TRUE) AS consistent
+FROM (SELECT shard_id, min(shard_file) AS shard_file,
+             arg_max(declared_rows, (listed_at, declared_rows)) AS declared_rows
+      FROM shard_listing GROUP BY shard_id) l
+LEFT JOIN (SELECT shard_id, count(*) AS landed_rows FROM damage_raw GROUP BY shard_id) d ON l.shard_id = d.shard_id
+LEFT JOIN (SELECT shard_id, arg_max(rows_written, (attempt, run_id)) AS written_rows
+           FROM landing_log WHERE status = 'ok' GROUP BY shard_id) w ON l.shard_id = w.shard_id
+"""

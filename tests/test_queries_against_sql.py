@@ -58,6 +58,8 @@ CASES = {
     "cleanse_new_shards": (jobs.cleanse_new_shards, incremental_sql.CLEANSED_ROWS_OF_UNION),
     "report_incremental_merge": (jobs.report_incremental_merge, incremental_sql.REPORT_OF_UNION),
     "daily_scheduled_run": (jobs.daily_scheduled_run, incremental_sql.TOP_TEN_OF_2016_OF_UNION),
+    "late_row_audit": (jobs.late_row_audit, audits_sql.LATE_ROWS_PER_SHARD),
+    "shard_row_reconciliation": (jobs.shard_row_reconciliation, shards_sql.ROW_RECONCILIATION),
 }
 
 
