@@ -122,11 +122,12 @@ def row_fingerprint(columns: Sequence[str], struct: str | None = None) -> Column
     return F.xxhash64(flags, *cols)
 
 
-def approx_duplicate_audit(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_duplicate_audit(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct rows, in one pass.
 
-    With ``rsd=0.005`` the estimate's relative error is under 1% at 95%
-    confidence.  No rows are shuffled: each task merges a fixed-size sketch.
+    ``rsd=0.01`` gives 2^14 registers, a standard error of about 0.8%, so the
+    estimate is within 2% of the exact count with over 95% confidence.  No
+    rows are shuffled: each task merges a fixed-size sketch.
     """
     return raw.agg(
         F.count(F.lit(1)).alias("rows_read"),

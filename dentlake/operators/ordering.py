@@ -22,6 +22,25 @@ _LOCAL_BITS = 33
 # The offsets table is broadcast when it has at most this many rows.
 BROADCAST_OFFSET_ROWS = 2_000_000
 
+# Target size of one range partition, from the optimizer's size estimate.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """How many range partitions to sort ``df`` into.
+
+    At least the session's shuffle partitions; more when the optimizer's
+    estimate of the data size (no job is run) calls for partitions of about
+    ``TARGET_PARTITION_BYTES``.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return configured
+    return max(configured, min(MAX_PARTITIONS, -(-size // TARGET_PARTITION_BYTES)))
+
 
 def number_rows(
     df: DataFrame,
@@ -39,7 +58,7 @@ def number_rows(
     """
     by = list(by)
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
