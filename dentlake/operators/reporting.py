@@ -42,27 +42,80 @@ def grouped_average(
     return df.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
+# Amounts are summed exactly as decimals with 12 places.
+EXACT_AMOUNT = "decimal(38,12)"
+
+# Additive per-group totals: how each merges when groups of totals are combined.
+SUM_COLUMNS: dict[str, str] = {
+    "exact_sum": "try_sum",
+    "amount_sum": "sum",
+    "report_rows": "sum",
+    "missing_amounts": "sum",
+    "plus_infinite": "sum",
+    "minus_infinite": "sum",
+    "inexact_amounts": "sum",
+}
+
+
 def damage_sums(cleansed: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
-    """Per-group running totals of the report: amount sum, row count, missing count.
+    """Per-group totals of the report, which merge exactly across batches.
 
-    These totals merge exactly across batches (sums and counts add), and the
-    report value is always ``amount_sum / report_rows``.
+    ``exact_sum`` adds the finite amounts as decimals, so the mean does not
+    depend on the order rows are added in (and groups with equal means get
+    equal values, whose ties the ranking then breaks by make and model).
+    Infinite amounts are counted apart; ``amount_sum`` (a double sum) is the
+    fallback for amounts a 12-place decimal cannot hold exactly.
     """
-    amount = lenient_double("amount_damage")
+    text = F.col("amount_damage")
+    amount = lenient_double(text)
+    missing = is_missing_amount(amount)
+    exact = F.when(missing, F.lit(0).cast(EXACT_AMOUNT)).otherwise(
+        F.btrim(text, F.lit(" \t\n\x0b\f\r")).try_cast(EXACT_AMOUNT)
+    )
+    finite = ~missing & (F.abs(amount) != F.lit(float("inf")))
+    inexact = finite & F.coalesce(exact.cast("double") != amount, F.lit(True))
     return cleansed.groupBy(*keys).agg(
+        F.try_sum(F.when(~inexact & (missing | finite), exact)).alias("exact_sum"),
         F.sum(amount_or_zero(amount)).alias("amount_sum"),
         F.count(F.lit(1)).alias("report_rows"),
-        F.count_if(is_missing_amount(amount)).alias("missing_amounts"),
+        F.count_if(missing).alias("missing_amounts"),
+        F.count_if(amount == F.lit(float("inf"))).alias("plus_infinite"),
+        F.count_if(amount == F.lit(float("-inf"))).alias("minus_infinite"),
+        F.count_if(inexact).alias("inexact_amounts"),
     )
 
 
-def report_from_sums(sums: DataFrame) -> DataFrame:
-    """Report rows from per-group totals: mean = amount_sum / report_rows."""
-    return sums.select(
-        *REPORT_KEYS, (F.col("amount_sum") / F.col("report_rows")).alias(AVG_COLUMN)
+def merge_sums(sums: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Combine several rows of totals per group (e.g. from several batches) into one."""
+    aggs = [getattr(F, how)(F.col(c)).alias(c) for c, how in SUM_COLUMNS.items()]
+    return sums.groupBy(*keys).agg(*aggs)
+
+
+def mean_from_sums() -> Column:
+    """The mean amount of a group from its totals.
+
+    Both infinities give NaN, one gives that infinity; otherwise the exact
+    decimal sum divided by the row count (rounded to 12 places), or the double
+    sum when some amount had no exact decimal form.
+    """
+    rows = F.col("report_rows")
+    return (
+        F.when((F.col("plus_infinite") > 0) & (F.col("minus_infinite") > 0), F.lit(float("nan")))
+        .when(F.col("plus_infinite") > 0, F.lit(float("inf")))
+        .when(F.col("minus_infinite") > 0, F.lit(float("-inf")))
+        .when(
+            (F.col("inexact_amounts") == 0) & F.col("exact_sum").isNotNull(),
+            (F.col("exact_sum") / rows).cast("double"),
+        )
+        .otherwise(F.col("amount_sum") / rows)
     )
 
 
+def report_from_sums(sums: DataFrame) -> DataFrame:
+    """Report rows from per-group totals."""
+    return sums.select(*REPORT_KEYS, mean_from_sums().alias(AVG_COLUMN))
+
+
 def damage_report(cleansed: DataFrame) -> DataFrame:
     """Mean damage per (build_year, country, make, model) of cleansed rows.
 
@@ -76,12 +129,7 @@ def damage_report(cleansed: DataFrame) -> DataFrame:
 def grouped_average_with_counts(cleansed: DataFrame) -> DataFrame:
     """The report plus, per group, its row count and how many amounts were missing."""
     sums = damage_sums(cleansed)
-    return sums.select(
-        *REPORT_KEYS,
-        (F.col("amount_sum") / F.col("report_rows")).alias(AVG_COLUMN),
-        "report_rows",
-        "missing_amounts",
-    )
+    return sums.select(*REPORT_KEYS, mean_from_sums().alias(AVG_COLUMN), "report_rows", "missing_amounts")
 
 
 def year_slice(report: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
