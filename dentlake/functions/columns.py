@@ -43,12 +43,3 @@ def null_count(columns: Iterable[str], same_type: bool = False) -> Column:
     if same_type:
         return (F.lit(len(cols)) - F.size(F.array_compact(F.array(*cols)))).cast("int")
     return balanced_sum([c.isNull().cast("int") for c in cols]).cast("int")
-
-
-def null_safe_equal(left, right, columns: Iterable[str]) -> Column:
-    """Join condition: every listed column equal, with null equal to null."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
