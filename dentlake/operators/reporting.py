@@ -68,19 +68,29 @@ def damage_sums(cleansed: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataF
     """
     text = F.col("amount_damage")
     amount = lenient_double(text)
-    missing = is_missing_amount(amount)
+    # Parse each amount once, in a projection, and aggregate plain columns.
+    parsed = cleansed.select(*keys, amount.alias("_amount"), text.alias("_text"))
+    value = F.col("_amount")
+    missing = is_missing_amount(value)
     exact = F.when(missing, F.lit(0).cast(EXACT_AMOUNT)).otherwise(
-        F.btrim(text, F.lit(" \t\n\x0b\f\r")).try_cast(EXACT_AMOUNT)
+        F.btrim(F.col("_text"), F.lit(" \t\n\x0b\f\r")).try_cast(EXACT_AMOUNT)
     )
-    finite = ~missing & (F.abs(amount) != F.lit(float("inf")))
-    inexact = finite & F.coalesce(exact.cast("double") != amount, F.lit(True))
-    return cleansed.groupBy(*keys).agg(
-        F.try_sum(F.when(~inexact & (missing | finite), exact)).alias("exact_sum"),
-        F.sum(amount_or_zero(amount)).alias("amount_sum"),
+    finite = ~missing & (F.abs(value) != F.lit(float("inf")))
+    flags = parsed.select(
+        *keys,
+        value.alias("_amount"),
+        missing.alias("_missing"),
+        finite.alias("_finite"),
+        exact.alias("_exact"),
+    )
+    inexact = F.col("_finite") & F.coalesce(F.col("_exact").cast("double") != F.col("_amount"), F.lit(True))
+    return flags.groupBy(*keys).agg(
+        F.try_sum(F.when(~inexact & (F.col("_missing") | F.col("_finite")), F.col("_exact"))).alias("exact_sum"),
+        F.sum(amount_or_zero(F.col("_amount"))).alias("amount_sum"),
         F.count(F.lit(1)).alias("report_rows"),
-        F.count_if(missing).alias("missing_amounts"),
-        F.count_if(amount == F.lit(float("inf"))).alias("plus_infinite"),
-        F.count_if(amount == F.lit(float("-inf"))).alias("minus_infinite"),
+        F.count_if(F.col("_missing")).alias("missing_amounts"),
+        F.count_if(F.col("_amount") == F.lit(float("inf"))).alias("plus_infinite"),
+        F.count_if(F.col("_amount") == F.lit(float("-inf"))).alias("minus_infinite"),
         F.count_if(inexact).alias("inexact_amounts"),
     )
 

@@ -50,9 +50,14 @@ def write_parquet(
     """Overwrite ``path`` with ``df`` as a Parquet dataset.
 
     ``partition_by`` writes one folder per value, so filters on those columns
-    read only matching folders.  ``replace_partitions_only`` replaces just the
-    partitions present in ``df`` and leaves the others in place.
+    read only matching folders.  Rows are first rebalanced on the partition
+    columns (adaptive execution merges small partitions and splits skewed
+    ones), so each folder gets a few well-sized files instead of one small
+    file per task.  ``replace_partitions_only`` replaces just the partitions
+    present in ``df`` and leaves the others in place.
     """
+    if partition_by and not single_file:
+        df = df.hint("rebalance", *partition_by)
     writer = _writer(df, single_file).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
