@@ -8,6 +8,8 @@ Connection settings come from the Spark configuration, never from code:
 - ``spark.dentlake.jdbc.driver`` (optional driver class)
 - ``spark.dentlake.jdbc.createTableColumnTypes`` (optional column types used
   when the table is created, e.g. for a database without IEEE infinities)
+- ``spark.dentlake.jdbc.numPartitions`` (optional cap on concurrent
+  connections; the rows are coalesced to that many writer tasks)
 
 Every task writes its own rows over its own connection; the table is emptied
 (truncated when it exists, created otherwise) before the write.
@@ -29,7 +31,7 @@ def connection_settings(spark: SparkSession) -> tuple[str, str, dict[str, str]]:
         raise RuntimeError(f"Set {_PREFIX}url to the database's JDBC URL.")
     table = spark.conf.get(_PREFIX + "table", None) or MART_TABLE
     props = {}
-    for key in ("user", "password", "driver", "createTableColumnTypes"):
+    for key in ("user", "password", "driver", "createTableColumnTypes", "numPartitions"):
         value = spark.conf.get(_PREFIX + key, None)
         if value:
             props[key] = value
@@ -40,13 +42,14 @@ def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str])
     """Overwrite a database table with ``df``, emptying the earlier content first."""
     props = dict(properties)
     writer = df.write.mode("overwrite").option("truncate", "true")
-    column_types = props.pop("createTableColumnTypes", None)
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
+    for option in ("createTableColumnTypes", "numPartitions"):
+        value = props.pop(option, None)
+        if value:
+            writer = writer.option(option, value)
     writer.jdbc(url=url, table=table, properties=props)
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
     """Read a database table back."""
-    props = {k: v for k, v in properties.items() if k != "createTableColumnTypes"}
+    props = {k: v for k, v in properties.items() if k not in ("createTableColumnTypes", "numPartitions")}
     return spark.read.jdbc(url=url, table=table, properties=props)
