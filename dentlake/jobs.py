@@ -422,3 +422,8 @@ def shard_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw_rows(spark, tables_dir),
         table(spark, tables_dir, "landing_log"),
     )
+
+
+def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw country spellings that differ only in case or padding, with row counts."""
+    return audits.country_spelling_variants(raw_rows(spark, tables_dir))

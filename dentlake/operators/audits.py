@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dentlake.functions.casts import report_date
 from dentlake.functions.columns import null_count, quoted
-from dentlake.functions.labels import normalize_label
+from dentlake.functions.labels import WHITESPACE, normalize_label
 from dentlake.operators.cleaning import cleanse_rejection, count_copies, non_empty
 from dentlake.schema import (
     CSV_COLUMNS,
@@ -205,3 +205,21 @@ def late_row_audit(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
         F.count_if(F.col("reported_at").isNotNull() & reported.isNull()).alias("unreadable_reported_at"),
         F.max(lag).alias("max_days_late"),
     )
+
+
+def country_spelling_variants(raw: DataFrame) -> DataFrame:
+    """Raw country values that differ only in case or surrounding whitespace.
+
+    The report keeps countries exactly as typed (``NL``, ``nl`` and `` NL``
+    are three groups); this lists, per trimmed upper-case form with more than
+    one spelling, each raw spelling and its row count.  Nulls are left out.
+    """
+    spellings = raw.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("raw_country")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    keyed = spellings.withColumn("country_key", F.upper(F.btrim("raw_country", F.lit(WHITESPACE))))
+    variants = keyed.groupBy("country_key").agg(F.count(F.lit(1)).alias("_spellings"))
+    return (
+        keyed.join(variants.where(F.col("_spellings") > 1), "country_key", "left_semi")
+        .select("country_key", "raw_country", "rows")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dentlake.operators.cleaning_sql import (
     CSV_LIST,
+    WHITESPACE_SQL,
     RAW_COLUMNS,
     lenient_double_sql,
     lenient_int_sql,
@@ -85,3 +86,10 @@ SELECT shard_id, count(*) AS rows,
        max(date_diff('day', {_REPORTED_DATE}, landed_at::DATE))::INTEGER AS max_days_late
 FROM damage_raw GROUP BY shard_id
 """
+
+COUNTRY_SPELLING_VARIANTS = f"""
+WITH s AS (SELECT country AS raw_country, count(*) AS rows FROM damage_raw WHERE country IS NOT NULL GROUP BY country),
+k AS (SELECT upper(trim(raw_country, {WHITESPACE_SQL})) AS country_key, raw_country, rows FROM s)
+SELECT country_key, raw_country, rows FROM k
+WHERE country_key IN (SELECT country_key FROM k GROUP BY country_key HAVING count(*) > 1)
+"""

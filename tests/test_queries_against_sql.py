@@ -60,6 +60,7 @@ CASES = {
     "daily_scheduled_run": (jobs.daily_scheduled_run, incremental_sql.TOP_TEN_OF_2016_OF_UNION),
     "late_row_audit": (jobs.late_row_audit, audits_sql.LATE_ROWS_PER_SHARD),
     "shard_row_reconciliation": (jobs.shard_row_reconciliation, shards_sql.ROW_RECONCILIATION),
+    "country_spelling_variants": (jobs.country_spelling_variants, audits_sql.COUNTRY_SPELLING_VARIANTS),
 }
 
 
