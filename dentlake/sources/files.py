@@ -61,8 +61,9 @@ def write_parquet(
     writer = _writer(df, single_file).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if replace_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Stated either way, so a session-wide default cannot turn a full
+    # overwrite into a partial one or the other way round.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
     writer.parquet(path)
 
 
