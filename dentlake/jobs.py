@@ -342,10 +342,10 @@ def mart_year_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the mart from landed rows, then reload only the years the arrived shards touch."""
     landed = raw_rows(spark, tables_dir)
     batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
-    sums_dir, report_dir = scratch_path(spark, "sums"), scratch_path(spark, "report")
-    incremental.start_report(landed, sums_dir, report_dir)
+    sums_dir = scratch_path(spark, "sums")
+    incremental.start_sums(landed, sums_dir)
     mart.create_mart_table(spark, scratch_path(spark, "mart"))
-    mart.overwrite_years(spark, files.read_parquet(spark, report_dir))
+    mart.overwrite_years(spark, incremental.full_report(spark, sums_dir))
     batch_id = incremental.batch_id_of(batch)
     seen_dir = scratch_path(spark, "seen")
     incremental.add_batch_sums(spark, landed, batch, sums_dir, seen_dir, batch_id)
