@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dentlake.llm import bpe, decontaminate, language, nearest, simhash, token_counts
+from dentlake.llm import bpe, decontaminate, html_text, language, line_dedup, nearest, simhash, token_counts
 from dentlake.session import checkpointed
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -77,3 +77,17 @@ def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint"))
     found = simhash.near_groups(docs, "doc_id", "fingerprint")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, "doc_id", "text")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    weights = html_text.learn(html_text.sample_pages(pages, "html"))
+    found = pages.select("page_id", "url", html_text.extract_text(F.col("html"), weights).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
