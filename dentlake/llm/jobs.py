@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dentlake.llm import bpe, decontaminate, html_text, language, line_dedup, nearest, simhash, token_counts
+from dentlake.llm import bpe, decontaminate, html_text, language, line_dedup, nearest, passages, simhash, token_counts
 from dentlake.session import checkpointed
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -91,3 +91,8 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = html_text.learn(html_text.sample_pages(pages, "html"))
     found = pages.select("page_id", "url", html_text.extract_text(F.col("html"), weights).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that recurs in the documents, with the first document that has it."""
+    return passages.repeated_paragraphs(table(spark, tables_dir, "documents"), "doc_id", "text")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dentlake.llm.components import connected_components
+from dentlake.llm.groups import whole_groups
 from dentlake.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -93,37 +94,21 @@ def group_links(values: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def _compare_at_anchors(max_bits: int):
-    """Links from rows sorted by anchor; a group that a batch cuts off waits for the rest."""
-
-    def near(anchor: np.ndarray, value: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts = np.concatenate([[0], np.nonzero(anchor[1:] != anchor[:-1])[0] + 1, [len(anchor)]])
-        sizes = np.diff(starts)
-        for start, size in zip(starts[:-1][sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
-            links = group_links(value[start : start + size], max_bits)
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
-        small = np.repeat((sizes <= SMALL_GROUP) & (sizes > 1), sizes)
-        anchor, value = anchor[small], value[small]
-        for gap in range(1, SMALL_GROUP):
-            a, b = value[:-gap], value[gap:]
-            found = (anchor[:-gap] == anchor[gap:]) & (np.bitwise_count(a ^ b) <= max_bits)
-            if found.any():
-                yield pa.RecordBatch.from_arrays([pa.array(a[found]), pa.array(b[found])], ["a", "b"])
+    """Links between near fingerprints, from rows sorted by anchor."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            rows = batch.column("anchor").to_numpy(), batch.column("value").to_numpy()
-            if not len(rows[0]):
-                continue
-            if rows[0][-1] != (waiting[0][0][0] if waiting else rows[0][0]):
-                anchor, value = (np.concatenate(x) for x in zip(*waiting, rows))
-                cut = int(np.searchsorted(anchor, anchor[-1]))
-                yield from near(anchor[:cut], value[:cut])
-                waiting = [(anchor[cut:], value[cut:])]
-            else:
-                waiting.append(rows)
-        if waiting:
-            yield from near(*(np.concatenate(x) for x in zip(*waiting)))
+        for table, starts in whole_groups(batches, "anchor"):
+            anchor, value = table.column("anchor").to_numpy(), table.column("value").to_numpy()
+            sizes = np.diff(starts)
+            for start, size in zip(starts[:-1][sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
+                links = group_links(value[start : start + size], max_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+            small = np.repeat((sizes <= SMALL_GROUP) & (sizes > 1), sizes)
+            anchor, value = anchor[small], value[small]
+            for gap in range(1, SMALL_GROUP):
+                a, b = value[:-gap], value[gap:]
+                found = (anchor[:-gap] == anchor[gap:]) & (np.bitwise_count(a ^ b) <= max_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(a[found]), pa.array(b[found])], ["a", "b"])
 
     return compare
 
