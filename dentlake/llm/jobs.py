@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dentlake.llm import bpe, decontaminate, html_text, language, line_dedup, nearest, passages, simhash, token_counts
+from dentlake.llm import bpe, decontaminate, html_text, language, line_dedup, nearest, passages, repeats, simhash, token_counts
 from dentlake.session import checkpointed
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -96,3 +96,16 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph that recurs in the documents, with the first document that has it."""
     return passages.repeated_paragraphs(table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, what is left without byte strings that occur more than once."""
+    docs = repeats.drop_repeated_strings(table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.col("n_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
