@@ -8,8 +8,9 @@ a finite-state transducer that reads a piece byte by byte:
   transducer need only remember its last token and the bytes read since.
 * Several paths can be open at once.  The set of open paths is one state of
   the deterministic transducer, which is built as texts need it.
-* Tokens that all open paths agree on are emitted at once; the others wait
-  until the next few bytes close all paths but one.
+* With each byte the transducer tells the last token of what has been read.
+  Tokens are certain, and emitted, once a single path is open, which is soon:
+  a path ends where no token goes on with its bytes.
 
 Token ids are packed as little-endian unsigned 32-bit integers in a binary
 column: four bytes a token, and digests need no further encoding.
@@ -18,11 +19,11 @@ column: four bytes a token, and digests need no further encoding.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import struct
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,15 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: What one Python worker keeps at most; beyond that it starts afresh.
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 150_000
 MAX_CACHED_PIECE_CHARS = 40
-MAX_STATES = 300_000
+MAX_STATES = 200_000
+
+#: Bytes read before certain tokens are emitted; most pieces are shorter.
+MIN_EMITTED = 64
+
+_NODE_BITS = 24
+_NODE = (1 << _NODE_BITS) - 1
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -46,15 +53,25 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]] | None] = {}
+        # The tree of all tokens: nodes by 256 * parent + byte, and the token that ends at each.
+        self.nodes: dict[int, int] = {}
+        self.ending = [-1]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.nodes.setdefault(node << 8 | byte, len(self.ending))
+                if node == len(self.ending):
+                    self.ending.append(-1)
+            self.ending[node] = rank
         self.clear()
 
     def clear(self) -> None:
-        start = ((-1, b"", ()),)
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
+        """A state is its open paths, each one number: the last token plus one, and the node since."""
+        self.numbers = {(0,): 0}
+        self.states = [(0,)]
+        self.moves: dict[int, tuple[int, int]] = {}  # by 256 * state + byte
         self.stays: dict[int, bool] = {}
 
     def merges(self, data: bytes) -> list[list[bytes]]:
@@ -108,24 +125,22 @@ class Transducer:
         pair = [self.tokens[t] for t in (last, token) if t >= 0]
         return self.merges(b"".join(pair))[-1] == pair
 
-    def move(self, key: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens emitted on the way."""
-        byte, paths = bytes((key & 255,)), []
-        for last, partial, waiting in self.states[key >> 8]:
-            partial += byte
-            if partial in self.prefixes:
-                paths.append((last, partial, waiting))
-                token = self.ranks.get(partial)
-                if token is not None and self.may_follow(last, token):
-                    paths.append((token, b"", (*waiting, token)))
-        agreed, first = 0, paths[0][2]
-        while all(len(p[2]) > agreed and p[2][agreed] == first[agreed] for p in paths):
-            agreed += 1
-        state = tuple([(last, partial, waiting[agreed:]) for last, partial, waiting in paths]) if agreed else tuple(paths)
-        if state not in self.numbers:
-            self.numbers[state] = len(self.states)
+    def move(self, key: int) -> tuple[int, int]:
+        """The next state, and the last token of what has been read."""
+        byte, paths, last = key & 255, [], -1
+        for path in self.states[key >> 8]:
+            node = self.nodes.get((path & _NODE) << 8 | byte)
+            if node is not None:
+                paths.append(path & ~_NODE | node)
+                token = self.ending[node]
+                if last < 0 <= token and self.may_follow((path >> _NODE_BITS) - 1, token):
+                    last = token
+        paths.append(last + 1 << _NODE_BITS)
+        state = tuple(paths)
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
             self.states.append(state)
-        self.moves[key] = found = (self.numbers[state], first[:agreed])
+        self.moves[key] = found = (number, last)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -133,29 +148,49 @@ class Transducer:
             return [self.ranks[piece]]
         if len(self.states) > MAX_STATES:
             self.clear()
-        number, out, moves = 0, [], self.moves
+        number, moves, lasts, out = 0, self.moves, [], []
         for byte in piece:
             key = number << 8 | byte
-            number, emitted = moves.get(key) or self.move(key)
-            out += emitted
-        return out + [t for _, partial, waiting in self.states[number] if not partial for t in waiting]
+            number, last = moves.get(key) or self.move(key)
+            lasts.append(last)
+            if len(lasts) > MIN_EMITTED and len(self.states[number]) == 1:
+                out += self.certain(lasts)
+                lasts = []
+        return out + self.certain(lasts)
+
+    def certain(self, lasts: list[int]) -> list[int]:
+        """The tokens of the bytes read, from the last token at each byte."""
+        out, at = [], len(lasts)
+        while at:
+            out.append(lasts[at - 1])
+            at -= self.lengths[out[-1]]
+        return out[::-1]
 
 
 class Encoder(dict):
-    """Packed ids of whole texts; itself the cache of short pieces."""
+    """Packed ids of whole texts; itself the cache of short pieces.
+
+    When the cache is full, its pieces are kept aside, and those that occur
+    again come back.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        packed = self.aside.get(piece)
+        if packed is None:
+            ids = self.transducer.encode(piece.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= MAX_CACHED_PIECE_CHARS:
             if len(self) >= MAX_CACHED_PIECES:
+                self.aside = dict(self)
                 self.clear()
-            self[piece] = ids
-        return ids
+            self[piece] = packed
+        return packed
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text or "")))
@@ -202,6 +237,17 @@ def worker_encoder(rank_lines: bytes, pattern: str) -> Encoder:
     return Encoder(parse_ranks(rank_lines), pattern)
 
 
+@lru_cache(maxsize=1)
+def worker_tokens(rank_lines: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(rank_lines).items()}
+
+
+def _in_parts(function, values: pa.Array, kind: pa.DataType, rows: int = 256) -> pa.Array:
+    """``function`` of each value; only a few at a time are Python objects."""
+    parts = (values.slice(i, rows).to_pylist() for i in range(0, len(values), rows))
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(list(map(function, part)), kind) for part in parts)])
+
+
 class Tokenizer:
     """Column functions for one rank file (a path that the submitting process can open).
 
@@ -217,11 +263,9 @@ class Tokenizer:
         """Packed token ids of each whole text."""
         lines, pattern = self.rank_lines, self.pattern
 
-        @F.pandas_udf("binary")
-        def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = worker_encoder(lines.value, pattern)
-            for texts in batches:
-                yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        @F.arrow_udf("binary")
+        def packed_ids(texts: pa.Array) -> pa.Array:
+            return _in_parts(worker_encoder(lines.value, pattern).encode, texts, pa.binary())
 
         return packed_ids(text)
 
@@ -229,22 +273,20 @@ class Tokenizer:
         """Number of tokens of each whole text."""
         lines, pattern = self.rank_lines, self.pattern
 
-        @F.pandas_udf("long")
-        def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = worker_encoder(lines.value, pattern)
-            for texts in batches:
-                yield pd.Series([len(encoder.encode(t)) // 4 for t in texts], dtype="int64")
+        @F.arrow_udf("long")
+        def n_tokens(texts: pa.Array) -> pa.Array:
+            encode = worker_encoder(lines.value, pattern).encode
+            return _in_parts(lambda t: len(encode(t)) // 4, texts, pa.int64())
 
         return n_tokens(text)
 
     def decode(self, ids: Column) -> Column:
         """Text of packed token ids."""
-        lines, pattern = self.rank_lines, self.pattern
+        lines = self.rank_lines
 
-        @F.pandas_udf("string")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokens = worker_encoder(lines.value, pattern).transducer.tokens
-            for packed in batches:
-                yield pd.Series([decode(tokens, p) for p in packed], dtype=object)
+        @F.arrow_udf("string")
+        def decoded(packed: pa.Array) -> pa.Array:
+            tokens = worker_tokens(lines.value)
+            return _in_parts(lambda p: decode(tokens, p), packed, pa.string())
 
         return decoded(ids)

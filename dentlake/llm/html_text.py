@@ -182,9 +182,10 @@ def main_text(page: str | None, weights: dict) -> str:
 
 
 def sample_pages(pages: DataFrame, page: str) -> list[str]:
-    """Up to SAMPLE_PAGES pages that mark their article, chosen by hash."""
-    marked = pages.where(F.col(page).rlike(r"(?i)<(article|main)\b")).select(F.col(page).alias("page"))
-    return [row.page for row in marked.orderBy(F.xxhash64("page"), "page").limit(SAMPLE_PAGES).collect()]
+    """Up to SAMPLE_PAGES different pages that mark their article: those with the least hashes."""
+    marked = pages.where(F.col(page).rlike(r"(?i)<(article|main)\b")).select(F.col(page).alias("page"), F.xxhash64(page).alias("hash"))
+    least = marked.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).agg(F.max("hash")).first()[0]
+    return [row.page for row in marked.where(F.col("hash") <= F.lit(least)).distinct().orderBy("hash").collect()]
 
 
 def extract_text(page: Column, weights: dict) -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 import pickle
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -177,17 +178,16 @@ def train(words: list[tuple[str, str]], size: int = 16, steps: int = 700, batch:
 def training_words(docs: DataFrame, text: str, language: str) -> list[tuple[str, str]]:
     """(word, language) of a bounded sample: SAMPLE_DOCS documents of each
     language, chosen by hash, and SAMPLE_WORDS words spread over each whole text."""
-    rank = F.row_number().over(Window.partitionBy(F.col(language)).orderBy(F.xxhash64(text), F.col(text)))
     words = F.regexp_extract_all(F.col(text), F.lit(r"(\p{L}+)"), F.lit(1))
     every = F.ceil(F.size("words") / SAMPLE_WORDS)
-    sample = (
-        docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .select(F.col(text), F.col(language))
-        .withColumn("__rank", rank)
-        .where(F.col("__rank") <= SAMPLE_DOCS)
-        .select(F.col(language).alias("language"), words.alias("words"))
-        .select("language", F.filter("words", lambda w, i: i % every == 0).alias("words"))
-    )
+    labelled = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    labelled = labelled.select(F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    least = labelled.select("language", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS)
+    least = least.groupBy("language").agg(F.max("hash").alias("last")).collect()
+    chosen = reduce(or_, [(F.col("language") == row.language) & (F.col("hash") <= row["last"]) for row in least], F.lit(False))
+    sample = labelled.where(chosen).select("language", "hash", words.alias("words")).dropDuplicates(["language", "hash"])
+    sample = sample.select("language", F.filter("words", lambda w, i: i % every == 0).alias("words"))
     return sorted((word, row.language) for row in sample.collect() for word in row.words)
 
 
