@@ -267,7 +267,8 @@ class Tokenizer:
         def packed_ids(texts: pa.Array) -> pa.Array:
             return _in_parts(worker_encoder(lines.value, pattern).encode, texts, pa.binary())
 
-        return packed_ids(text)
+        # A plan may repeat deterministic functions in every column that uses them.
+        return packed_ids.asNondeterministic()(text)
 
     def count(self, text: Column) -> Column:
         """Number of tokens of each whole text."""
