@@ -45,23 +45,20 @@ def _halves(words: Column, n: Column) -> list[Column]:
     return [F.when(n >= MIN_WORDS_NEAR, h) for m in (n, n - 1) for h in sides(m)]
 
 
-def _variants(words: Column) -> Column:
-    """Keys of a line: of itself ("whole"), and without each word, for lines that are
-    one word shorter ("longer") and for those that differ in the same place ("same")."""
-    padded = F.concat(F.array(F.lit("\n")), words, F.array(F.lit("\n\n")))
-    n = F.size(words)
-    pair = lambda i, j: F.xxhash64(F.get(padded, i), F.get(padded, j))
-    whole = F.aggregate(F.sequence(F.lit(0), n), F.lit(0).cast("long"), lambda key, i: key.bitwiseXOR(pair(i, i + 1)))
-    less = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.struct(i.alias("at"), pair(i - 1, i).bitwiseXOR(pair(i, i + 1)).bitwiseXOR(pair(i - 1, i + 1)).alias("change")),
-    )
+def _variants(lines: DataFrame) -> DataFrame:
+    """(hash, place, role, key) of ``lines`` (with their words): keys of the line itself
+    ("whole"), and without each word, for lines that are one word shorter ("longer")
+    and for those that differ in the same place ("same")."""
+    pair = lambda i, j: F.xxhash64(F.get("padded", i), F.get("padded", j))
+    steps = F.transform(F.sequence(F.lit(0), F.size("padded") - 2), lambda i: pair(i, i + 1))
+    lines = lines.withColumn("padded", F.concat(F.array(F.lit("\n")), "words", F.array(F.lit("\n\n")))).withColumn("steps", steps)
+    lines = lines.withColumn("whole", F.aggregate("steps", F.lit(0).cast("long"), lambda key, step: key.bitwiseXOR(step)))
+    change = lambda i: F.get("steps", i - 1).bitwiseXOR(F.get("steps", i)).bitwiseXOR(pair(i - 1, i + 1))
+    less = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.col("whole").bitwiseXOR(change(i)))
+    each = lines.select("hash", "place", "whole", F.posexplode(less).alias("at", "less"))
     entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
-    each = lambda v: F.array(
-        entry("longer", F.col("whole").bitwiseXOR(v["change"])),
-        entry("same", F.xxhash64(F.col("whole").bitwiseXOR(v["change"]), v["at"])),
-    )
-    return whole, less, F.concat(F.array(entry("whole", F.col("whole"))), F.flatten(F.transform("less", each)))
+    both = each.select("hash", "place", F.inline(F.array(entry("longer", F.col("less")), entry("same", F.xxhash64("less", "at")))))
+    return both.unionByName(lines.select("hash", "place", F.lit("whole").alias("role"), F.col("whole").alias("key")))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -83,8 +80,7 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     able = halves.join(shared, "half").select("hash", "first").distinct()
     able = lines.select("hash", "place", "line").join(able, "hash").where("place = first").select("hash", "place", _words("line").alias("words"))
     able = checkpointed(able)
-    whole, less, variants = _variants(F.col("words"))
-    keys = able.withColumn("whole", whole).withColumn("less", less).select("hash", "place", F.inline(variants))
+    keys = _variants(able)
     earliest = (
         keys.groupBy("key")
         .agg(F.count("*").alias("n"), F.min(F.when(F.col("role") == "whole", F.col("place"))).alias("whole"), F.min(F.when(F.col("role") != "whole", F.col("place"))).alias("less"))
@@ -104,7 +100,7 @@ def repeated_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     not that one stays itself.  Ids are whole numbers, unique and not null.
     """
     lines = docs.select(F.col(id).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
-    words, n = _words("line"), F.size(_words("line"))
+    n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = lines.where(n >= MIN_WORDS).select(
         "id",
         "no",
@@ -113,7 +109,8 @@ def repeated_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
         F.unhex(F.md5(F.col("line").cast("binary"))).alias("hash"),
     )
     names = [f"h{i}" for i in range(4)]
-    hashed = lines.withColumns(dict(zip(names, _halves(words, n))))
+    hashed = lines.withColumn("words", _words("line")).withColumn("n_words", F.size("words"))
+    hashed = hashed.withColumns(dict(zip(names, _halves(F.col("words"), F.col("n_words")))))
     distinct = checkpointed(hashed.groupBy("hash", *names).agg(F.min("place").alias("first"), F.count("*").alias("n")))
     near = _near_lines(lines, distinct).withColumn("near", F.lit(True))
     copied = distinct.join(near, "hash", "left").where("n > 1 OR near").select("hash", "first", "near")
