@@ -6,6 +6,8 @@ Spark expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +45,19 @@ def strip_spaces_and_dots(value: Column | str) -> Column:
 
 
 def lowercase(value: Column | str) -> Column:
-    """Lowercase every character; characters without a lowercase form stay."""
-    return F.lower(as_column(value))
+    """Lowercase every character by Unicode rules, whatever the locale of the JVM.
+
+    Characters without a lowercase form stay.
+    """
+    return F.collate(F.lower(F.collate(as_column(value), "UNICODE")), "UTF8_BINARY")
+
+
+def _lowercase_ascii(value: Column) -> Column:
+    """Lowercase as far as ASCII letters come of it; cheaper where all others are deleted.
+
+    The Kelvin sign and the capital I with a dot become k and i.
+    """
+    return F.translate(value, string.ascii_uppercase + "\u212a\u0130", string.ascii_lowercase + "ki")
 
 
 def strip_symbols(value: Column | str) -> Column:
@@ -62,4 +75,4 @@ def normalize_label(value: Column | str) -> Column:
     the rule twice may differ from once, because a tab exposed by deleting a
     leading dot is only trimmed by a second pass.
     """
-    return strip_symbols(lowercase(strip_spaces_and_dots(value)))
+    return strip_symbols(_lowercase_ascii(strip_spaces_and_dots(value)))

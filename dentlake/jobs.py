@@ -427,3 +427,8 @@ def shard_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw country spellings that differ only in case or padding, with row counts."""
     return audits.country_spelling_variants(raw_rows(spark, tables_dir))
+
+
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full country names in the raw rows, matched to country codes."""
+    return audits.country_name_variants(table(spark, tables_dir, "damage_raw"), table(spark, tables_dir, "country_names"))

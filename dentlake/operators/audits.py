@@ -223,3 +223,24 @@ def country_spelling_variants(raw: DataFrame) -> DataFrame:
         keyed.join(variants.where(F.col("_spellings") > 1), "country_key", "left_semi")
         .select("country_key", "raw_country", "rows")
     )
+
+
+def country_name_variants(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Raw country values that are no country code, with the code of the country they name.
+
+    Values are compared without surrounding whitespace and in upper case.
+    ``name_rows`` counts the rows with the value, ``code_rows`` those that give the
+    country by its code: the rows from which the value splits them off.
+    """
+    folded = lambda c: F.upper(F.btrim(F.col(c), F.lit(WHITESPACE)))
+    counted = rows.where("country IS NOT NULL").groupBy(F.col("country").alias("raw_country")).agg(F.count("*").alias("name_rows"))
+    counted = counted.withColumn("folded", folded("raw_country"))
+    names = names.select(folded("country_name").alias("folded"), folded("country_code").alias("country_code"))
+    codes = names.groupBy("folded").agg(F.min("country_code").alias("country_code"))
+    by_code = counted.groupBy(F.col("folded").alias("country_code")).agg(F.sum("name_rows").alias("code_rows"))
+    return (
+        counted.join(names.select(F.col("country_code").alias("folded")), "folded", "left_anti")
+        .join(codes, "folded", "left")
+        .join(by_code, "country_code", "left")
+        .select("raw_country", "country_code", "name_rows", F.coalesce("code_rows", F.lit(0)).alias("code_rows"))
+    )

@@ -96,17 +96,35 @@ def damage_sums(cleansed: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataF
 
 
 def merge_sums(sums: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
-    """Combine several rows of totals per group (e.g. from several batches) into one."""
-    aggs = [getattr(F, how)(F.col(c)).alias(c) for c, how in SUM_COLUMNS.items()]
-    return sums.groupBy(*keys).agg(*aggs)
+    """Combine several rows of totals per group (e.g. from several batches) into one.
+
+    A batch whose exact sum overflowed has none; then the merged group has none
+    either, and its mean comes from the double sums.
+    """
+    aggs = {c: getattr(F, how)(F.col(c)) for c, how in SUM_COLUMNS.items()}
+    complete = F.count_if(F.col("exact_sum").isNull()) == 0
+    aggs["exact_sum"] = F.when(complete, aggs["exact_sum"])
+    return sums.groupBy(*keys).agg(*[agg.alias(c) for c, agg in aggs.items()])
+
+
+def _exact_mean(total: Column, rows: Column) -> Column:
+    """``total / rows`` as the double that the fraction itself determines.
+
+    The decimal quotient ends after 12 places; what it lacks is added back from
+    the exact remainder.  Equal means of groups of different size stay equal.
+    """
+    unit = F.lit("0.000000000001").cast("decimal(12,12)")
+    rest = F.round((total % (rows.cast("decimal(20,0)") * unit)).cast("double") * 1e12) / rows
+    rounded_up = F.when(F.abs(rest) >= 0.5, F.signum(rest)).otherwise(0.0)
+    return (total / rows).cast("double") + (rest - rounded_up) * 1e-12
 
 
 def mean_from_sums() -> Column:
     """The mean amount of a group from its totals.
 
     Both infinities give NaN, one gives that infinity; otherwise the exact
-    decimal sum divided by the row count (rounded to 12 places), or the double
-    sum when some amount had no exact decimal form.
+    decimal sum divided by the row count, or the double sum when some amount had
+    no exact decimal form.
     """
     rows = F.col("report_rows")
     return (
@@ -115,7 +133,7 @@ def mean_from_sums() -> Column:
         .when(F.col("minus_infinite") > 0, F.lit(float("-inf")))
         .when(
             (F.col("inexact_amounts") == 0) & F.col("exact_sum").isNotNull(),
-            (F.col("exact_sum") / rows).cast("double"),
+            _exact_mean(F.col("exact_sum"), rows),
         )
         .otherwise(F.col("amount_sum") / rows)
     )
