@@ -52,7 +52,7 @@ ARTICLE_WORDS = frozenset("article content entry main post story text body".spli
 
 #: Weights before any page is seen, by sign of a node or by (parent, node) labels;
 #: of labels without a weight here the node's is 0.
-PRIOR = {"aside tag": -6.0, "aside word": -6.0, "article tag": 4.0, "article word": 2.0, "page header": -4.0, "long": 1.0, "links": -2.0, "any": -0.5, (1, 1): 3.0, (0, 1): -1.0}
+PRIOR = {"aside tag": -6.0, "aside word": -6.0, "in aside": -6.0, "article tag": 4.0, "article word": 2.0, "page header": -4.0, "long": 1.0, "links": -2.0, "any": -0.5, (1, 1): 3.0, (0, 1): -1.0}
 
 
 @dataclass
@@ -76,7 +76,7 @@ def parse(page: str) -> list[Node]:
         if text:
             above = nodes[open_blocks[-1]]
             size = "long" if len(text) > 80 else "short" if len(text) < 25 else "medium"
-            signs = ["any", size, "in " + above.tag, *["links"] * (2 * links > len(text))]
+            signs = ["any", size, "in " + above.tag, *["links"] * (2 * links > len(text)), *["in aside"] * above.aside]
             nodes.append(Node(open_blocks[-1], "", signs, text, above.article, above.aside))
         run.clear()
         links = 0
@@ -113,7 +113,7 @@ def parse(page: str) -> list[Node]:
             signs += ["aside tag"] * (tag in ASIDE_TAGS) + ["aside word"] * bool(words & ASIDE_WORDS)
             signs += ["page header"] * (tag == "header" and not above.article)
             aside = len(signs) > 2 + len(words)
-            signs += ["article tag"] * (tag in ARTICLE) + ["article word"] * bool(words & ARTICLE_WORDS and not aside)
+            signs += ["in aside"] * above.aside + ["article tag"] * (tag in ARTICLE) + ["article word"] * bool(words & ARTICLE_WORDS and not aside)
             nodes.append(Node(open_blocks[-1], tag, signs, "", above.article or tag in ARTICLE, above.aside or aside))
             open_blocks.append(len(nodes) - 1)
     add(page[at:])

@@ -178,7 +178,7 @@ def train(words: list[tuple[str, str]], size: int = 16, steps: int = 700, batch:
 def training_words(docs: DataFrame, text: str, language: str) -> list[tuple[str, str]]:
     """(word, language) of a bounded sample: SAMPLE_DOCS documents of each
     language, chosen by hash, and SAMPLE_WORDS words spread over each whole text."""
-    words = F.regexp_extract_all(F.col(text), F.lit(r"(\p{L}+)"), F.lit(1))
+    words = F.regexp_extract_all(F.col("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     every = F.ceil(F.size("words") / SAMPLE_WORDS)
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
     labelled = labelled.select(F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))

@@ -90,7 +90,7 @@ def group_links(values: np.ndarray, max_bits: int) -> np.ndarray:
             waiting += list(left[near])
             links += [(first, value) for value in left[near]]
             left = left[~near]
-    return np.array(links, "i8").reshape(-1, 2)
+    return np.array(links, "u8").reshape(-1, 2).view("i8")
 
 
 def _compare_at_anchors(max_bits: int):
@@ -98,7 +98,8 @@ def _compare_at_anchors(max_bits: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "anchor"):
-            anchor, value = table.column("anchor").to_numpy(), table.column("value").to_numpy()
+            anchor = table.column("anchor").to_numpy()
+            value = table.column("value").to_numpy().view("u8")  # of signed numbers, other bits are counted
             sizes = np.diff(starts)
             for start, size in zip(starts[:-1][sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
                 links = group_links(value[start : start + size], max_bits)
@@ -108,7 +109,7 @@ def _compare_at_anchors(max_bits: int):
             for gap in range(1, SMALL_GROUP):
                 a, b = value[:-gap], value[gap:]
                 found = (anchor[:-gap] == anchor[gap:]) & (np.bitwise_count(a ^ b) <= max_bits)
-                yield pa.RecordBatch.from_arrays([pa.array(a[found]), pa.array(b[found])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(a[found].view("i8")), pa.array(b[found].view("i8"))], ["a", "b"])
 
     return compare
 
@@ -124,11 +125,9 @@ def near_groups(docs: DataFrame, id: str, fingerprint: str, max_bits: int = MAX_
         raise ValueError(f"anchors are laid out for up to {MAX_BITS} differing bits")
     docs = checkpointed(docs.select(F.col(id).alias("id"), F.col(fingerprint).alias("value")))
     values = docs.groupBy("value").agg(F.min("id").alias("first_id"))
-    halves = F.array(*(
-        F.transform(anchors(F.call_function("shiftrightunsigned", F.col("value"), F.lit(shift))), lambda a, half=half: a * 2 + half)
-        for half, shift in enumerate((0, 32))
-    ))
-    placed = values.select(F.explode(F.flatten(halves)).alias("anchor"), "value")
+    low, high = (anchors(F.call_function("shiftrightunsigned", F.col("value"), F.lit(shift))) for shift in (0, 32))
+    halves = F.concat(F.transform(low, lambda a: a * 2), F.transform(high, lambda a: a * 2 + 1))
+    placed = values.select(F.explode(halves).alias("anchor"), "value")
     links = placed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_at_anchors(max_bits), "a long, b long")
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "value")
     grouped = checkpointed(values.join(roots, "value", "left").select("value", "first_id", F.coalesce("component", "value").alias("component")))
