@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: What one Python worker keeps at most; beyond that it starts afresh.
-MAX_CACHED_PIECES = 150_000
+MAX_CACHED_PIECES = 120_000
 MAX_CACHED_PIECE_CHARS = 40
-MAX_STATES = 200_000
+MAX_STATES = 120_000
 
 #: Bytes read before certain tokens are emitted; most pieces are shorter.
 MIN_EMITTED = 64
@@ -71,7 +71,7 @@ class Transducer:
         """A state is its open paths, each one number: the last token plus one, and the node since."""
         self.numbers = {(0,): 0}
         self.states = [(0,)]
-        self.moves: dict[int, tuple[int, int]] = {}  # by 256 * state + byte
+        self.moves: dict[int, int] = {}  # by 256 * state + byte: the next state and the last token, as one number
         self.stays: dict[int, bool] = {}
 
     def merges(self, data: bytes) -> list[list[bytes]]:
@@ -125,8 +125,8 @@ class Transducer:
         pair = [self.tokens[t] for t in (last, token) if t >= 0]
         return self.merges(b"".join(pair))[-1] == pair
 
-    def move(self, key: int) -> tuple[int, int]:
-        """The next state, and the last token of what has been read."""
+    def move(self, key: int) -> int:
+        """The next state and, in the lower bits, the last token of what has been read."""
         byte, paths, last = key & 255, [], -1
         for path in self.states[key >> 8]:
             node = self.nodes.get((path & _NODE) << 8 | byte)
@@ -140,7 +140,7 @@ class Transducer:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
-        self.moves[key] = found = (number, last)
+        self.moves[key] = found = number << _NODE_BITS | last
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -151,8 +151,9 @@ class Transducer:
         number, moves, lasts, out = 0, self.moves, [], []
         for byte in piece:
             key = number << 8 | byte
-            number, last = moves.get(key) or self.move(key)
-            lasts.append(last)
+            found = moves.get(key) or self.move(key)
+            number = found >> _NODE_BITS
+            lasts.append(found & _NODE)
             if len(lasts) > MIN_EMITTED and len(self.states[number]) == 1:
                 out += self.certain(lasts)
                 lasts = []

@@ -29,7 +29,7 @@ SAMPLE_WORDS = 100
 #: Longer words are read in parts of so many bytes.
 PART_BYTES = 64
 #: Words that a Python worker remembers at most.
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 200_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
