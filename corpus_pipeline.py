@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dentlake.llm import decontaminate, language, line_dedup, simhash
-from dentlake.llm.jobs import table, tokenizer
+from dentlake.llm.jobs import table, tokenizer, use_small_batches
 from dentlake.session import scratch_path
 
 #: Below this mean probability no language fits a document.
@@ -23,6 +23,7 @@ MIN_LANGUAGE_SCORE = 0.35
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; texts without letters go."""
+    use_small_batches(spark)
     model = language.train(language.training_words(docs, "text", "lang"))
     found = docs.withColumn("__found", language.predict_language(F.col("text"), model))
     known = (F.col("__found.language") != language.UNDETERMINED) & (F.col("__found.score") >= MIN_LANGUAGE_SCORE)
@@ -37,6 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_near_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
+    use_small_batches(spark)
     marked = docs.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint"))
     firsts = simhash.near_groups(marked, "doc_id", "fingerprint").where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)

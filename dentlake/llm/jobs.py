@@ -14,11 +14,25 @@ from dentlake.session import checkpointed
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+#: Rows that Python workers get at a time; whole texts are long.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python a few at a time, so that batches stay small.
+
+    Sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def tokenizer(spark: SparkSession) -> bpe.Tokenizer:
+    use_small_batches(spark)
     return bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
