@@ -47,18 +47,33 @@ def _halves(words: Column, n: Column) -> list[Column]:
 
 def _variants(lines: DataFrame) -> DataFrame:
     """(hash, place, role, key) of ``lines`` (with their words): keys of the line itself
-    ("whole"), and without each word, for lines that are one word shorter ("longer")
-    and for those that differ in the same place ("same")."""
+    ("whole"), and without single words, for lines that are one word shorter ("longer")
+    and for those that differ in the same place ("same").
+
+    ``sides`` tells which halves other lines share; a word is only left out beyond a
+    shared half, as the edit can't be within it.
+    """
     pair = lambda i, j: F.xxhash64(F.get("padded", i), F.get("padded", j))
     steps = F.transform(F.sequence(F.lit(0), F.size("padded") - 2), lambda i: pair(i, i + 1))
     lines = lines.withColumn("padded", F.concat(F.array(F.lit("\n")), "words", F.array(F.lit("\n\n")))).withColumn("steps", steps)
     lines = lines.withColumn("whole", F.aggregate("steps", F.lit(0).cast("long"), lambda key, step: key.bitwiseXOR(step)))
     change = lambda i: F.get("steps", i - 1).bitwiseXOR(F.get("steps", i)).bitwiseXOR(pair(i - 1, i + 1))
-    less = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.col("whole").bitwiseXOR(change(i)))
-    each = lines.select("hash", "place", "whole", F.posexplode(less).alias("at", "less"))
+    less = lambda i: F.col("whole").bitwiseXOR(change(i))
+    n = F.size("words")
+    shared = lambda side: F.col("sides").bitwiseAND(F.lit(1 << side)) != 0
+
+    def beyond(first: int, m: Column) -> Column:
+        half = F.floor(m / 2).cast("int")
+        start, end = F.when(shared(first + 1), 1).otherwise(half + 1), F.when(shared(first), n).otherwise(n - m + half)
+        return F.when(shared(first) | shared(first + 1), F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
+
     entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
-    both = each.select("hash", "place", F.inline(F.array(entry("longer", F.col("less")), entry("same", F.xxhash64("less", "at")))))
-    return both.unionByName(lines.select("hash", "place", F.lit("whole").alias("role"), F.col("whole").alias("key")))
+    entries = F.concat(
+        F.array(entry("whole", F.col("whole"))),
+        F.transform(beyond(0, n), lambda i: entry("same", F.xxhash64(less(i), i))),
+        F.transform(beyond(2, n - 1), lambda i: entry("longer", less(i))),
+    )
+    return lines.select("hash", "place", F.inline(entries))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -75,10 +90,13 @@ def _one_edit(a: Column, b: Column) -> Column:
 
 def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``hash`` of the lines that an earlier distinct line is one edit away from."""
-    halves = distinct.select("hash", "first", F.explode(F.array("h0", "h1", "h2", "h3")).alias("half")).where("half IS NOT NULL")
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    able = halves.join(shared, "half").select("hash", "first").distinct()
-    able = lines.select("hash", "place", "line").join(able, "hash").where("place = first").select("hash", "place", _words("line").alias("words"))
+    halves = distinct.select("hash", "first", F.posexplode(F.array("h0", "h1", "h2", "h3")).alias("side", "half")).where("half IS NOT NULL")
+    # Sides 0 and 1 are halves as the line has them, 2 and 3 those of lines one word shorter.
+    shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.count_if(F.col("side") < 2).alias("n_own")).where("n > 1 AND n_own > 0")
+    # A line whose half only longer lines share needs no variants of its own.
+    side = F.when((F.col("side") >= 2) | (F.col("n_own") > 1), F.call_function("shiftleft", F.lit(1), F.col("side"))).otherwise(0)
+    able = halves.join(shared, "half").groupBy("hash", "first").agg(F.bit_or(side).alias("sides"))
+    able = lines.select("hash", "place", "line").join(able, "hash").where("place = first").select("hash", "place", "sides", _words("line").alias("words"))
     able = checkpointed(able)
     keys = _variants(able)
     earliest = (

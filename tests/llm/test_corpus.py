@@ -128,6 +128,32 @@ def test_repeated_lines_go_but_for_the_first(docs):
     assert line_dedup.drop_repeated_lines(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_lines_one_word_apart_are_found_wherever_the_word_is(spark):
+    rng = random.Random(8)
+    lines: list[list[str]] = [rng.choices("ab", k=rng.randint(9, 12)) for _ in range(12)]
+    for _ in range(150):  # made-up lines: earlier ones with up to two words changed, so that words repeat
+        words = list(rng.choice(lines))
+        for _ in range(rng.randint(0, 2)):
+            i = rng.randrange(len(words))
+            words[i : i + rng.randint(0, 1)] = rng.choices("abcde", k=rng.randint(0, 1))
+        lines.append(words)
+
+    def near(a: list[str], b: list[str]) -> bool:
+        if len(a) < len(b):
+            a, b = b, a
+        if a == b:
+            return len(a) >= line_dedup.MIN_WORDS
+        if len(b) < line_dedup.MIN_WORDS_NEAR:
+            return False
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
+
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "id long, t string").repartition(3)
+    gone = {r.id for r in line_dedup.repeated_lines(docs, "id", "t").collect()}
+    assert gone == {i for i, words in enumerate(lines) if any(near(words, earlier) for earlier in lines[:i])}
+
+
 def test_exact_search_finds_what_comparing_all_finds(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)).round(1).astype("f4")
