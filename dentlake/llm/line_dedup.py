@@ -25,22 +25,16 @@ MIN_WORDS_NEAR = 10
 _LINES_A_TEXT = 1 << 31
 
 
-def _words(line: str | Column) -> Column:
-    return F.split(line, " ")
-
-
-def _halves(words: Column, n: Column) -> list[Column]:
-    """Hashes of the first and last half: of lines as long, and of lines one word shorter.
+def _halves(line: Column, n: Column) -> list[Column]:
+    """Hashes of the first and last half: of lines as long (``n`` words), and of lines one word shorter.
 
     Of two lines one edit apart, the shorter one's first or last half is in both.
     """
+    part = lambda count: F.call_function("substring_index", line, F.lit(" "), count)
 
     def sides(m: Column) -> list[Column]:
         half = F.floor(m / 2).cast("int")
-        return [
-            F.xxhash64(m, F.lit(0), F.slice(words, F.lit(1), half)),
-            F.xxhash64(m, F.lit(1), F.slice(words, n - (m - half) + 1, m - half)),
-        ]
+        return [F.xxhash64(m, F.lit(0), part(half)), F.xxhash64(m, F.lit(1), part(half - m))]
 
     return [F.when(n >= MIN_WORDS_NEAR, h) for m in (n, n - 1) for h in sides(m)]
 
@@ -96,7 +90,7 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     # A line whose half only longer lines share needs no variants of its own.
     side = F.when((F.col("side") >= 2) | (F.col("n_own") > 1), F.call_function("shiftleft", F.lit(1), F.col("side"))).otherwise(0)
     able = halves.join(shared, "half").groupBy("hash", "first").agg(F.bit_or(side).alias("sides"))
-    able = lines.select("hash", "place", "line").join(able, "hash").where("place = first").select("hash", "place", "sides", _words("line").alias("words"))
+    able = lines.select("hash", "place", "line").join(able, "hash").where("place = first").select("hash", "place", "sides", F.split("line", " ").alias("words"))
     able = checkpointed(able)
     keys = _variants(able)
     earliest = (
@@ -118,8 +112,8 @@ def repeated_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     not that one stays itself.  Ids are whole numbers, unique and not null.
     """
     lines = docs.select(F.col(id).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
-    n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.where(n >= MIN_WORDS).select(
+    n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    lines = lines.where(n_words >= MIN_WORDS).select(
         "id",
         "no",
         "line",
@@ -127,8 +121,8 @@ def repeated_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
         F.unhex(F.md5(F.col("line").cast("binary"))).alias("hash"),
     )
     names = [f"h{i}" for i in range(4)]
-    hashed = lines.withColumn("words", _words("line")).withColumn("n_words", F.size("words"))
-    hashed = hashed.withColumns(dict(zip(names, _halves(F.col("words"), F.col("n_words")))))
+    hashed = lines.withColumn("n_words", n_words)
+    hashed = hashed.withColumns(dict(zip(names, _halves(F.col("line"), F.col("n_words")))))
     distinct = checkpointed(hashed.groupBy("hash", *names).agg(F.min("place").alias("first"), F.count("*").alias("n")))
     near = _near_lines(lines, distinct).withColumn("near", F.lit(True))
     copied = distinct.join(near, "hash", "left").where("n > 1 OR near").select("hash", "first", "near")
@@ -143,12 +137,14 @@ def drop_repeated_lines(docs: DataFrame, id: str, text: str, n_removed: str = "n
     does every empty text.  A column ``n_removed`` that ``docs`` has is replaced.
     """
     gone = repeated_lines(docs, id, text).select(F.col("id").alias("__id"), F.col("lines").alias("__lines"))
-    lines = F.split(text, "\n")
-    kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines")))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    # A column of its own, so that a text is split once and not for every line.
+    lines = F.when(F.col("__lines").isNotNull(), F.split(text, "\n"))
+    kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("__all") - 1), F.col("__lines")))
+    rest = F.array_join(F.transform(kept, lambda i: F.get("__all", i)), "\n")
     return (
         docs.join(gone, docs[id].cast("long") == gone["__id"], "left")
+        .withColumn("__all", lines)
         .withColumn(text, F.when(F.col("__lines").isNotNull(), rest).otherwise(F.col(text)))
-        .withColumn(n_removed, F.coalesce(F.size("__lines"), F.lit(0)))
-        .drop("__id", "__lines")
+        .withColumn(n_removed, F.when(F.col("__lines").isNotNull(), F.size("__lines")).otherwise(0))
+        .drop("__id", "__lines", "__all")
     )
