@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,9 +36,13 @@ MAX_CACHED_PIECES = 120_000
 MAX_CACHED_PIECE_CHARS = 40
 MAX_STATES = 120_000
 
+#: Characters of a long text that are split into pieces at a time.
+PART_CHARS = 1 << 16
+
 #: Bytes read before certain tokens are emitted; most pieces are shorter.
 MIN_EMITTED = 64
 
+_WORD_END = regex.compile(r"\S(?= )")
 _NODE_BITS = 24
 _NODE = (1 << _NODE_BITS) - 1
 
@@ -194,7 +199,20 @@ class Encoder(dict):
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text or "")))
+        return b"".join([b"".join(map(self.__getitem__, self.split(part))) for part in parts(text or "")])
+
+
+def parts(text: str) -> Iterator[str]:
+    """A long text in parts that start with a space after a character that is none;
+    the split pattern has no piece that goes on there."""
+    start = 0
+    while len(text) - start > PART_CHARS:
+        cut = _WORD_END.search(text, start + PART_CHARS)
+        if not cut:
+            break
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:] if start else text
 
 
 class Utf8Stream:

@@ -143,7 +143,8 @@ def _matcher(known: Broadcast, window: int):
         automaton = worker_automaton(known.value, window)
         return pa.array([automaton.matches(t.as_py()) for t in texts], _HITS_ARROW)
 
-    return hits
+    # A plan may repeat deterministic functions in every filter and column that uses them.
+    return hits.asNondeterministic()
 
 
 def find_passages(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str, to: str = "hits", window: int = WINDOW) -> DataFrame:

@@ -62,6 +62,15 @@ def test_tokens_are_those_of_the_public_encoder(encodings, text):
     assert bpe.decode(own.transducer.tokens, packed, part=1) == text
 
 
+def test_long_texts_have_the_tokens_they_have_at_once(encodings, monkeypatch):
+    own, public = encodings
+    texts = ["".join(RNG.choice([" ", "  ", "\n", " \n ", "'s", "ab", "7", "ü", "--", "\xa0"]) for _ in range(200)) for _ in range(50)]
+    monkeypatch.setattr(bpe, "PART_CHARS", 5)
+    for text in texts:
+        assert len(list(bpe.parts(text))) > 5
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == public.encode_ordinary(text)
+
+
 @given(data=st.binary(max_size=12), cuts=st.lists(st.integers(0, 12)))
 def test_text_decoded_in_parts_is_the_text_decoded_at_once(data, cuts):
     stream, edges = bpe.Utf8Stream(), [0, *sorted(cuts), len(data)]
