@@ -1,4 +1,5 @@
-"""Paragraphs that recur, exactly or nearly, in the same or other documents.
+"""Paragraphs that recur, exactly or nearly, in the same or other documents, and
+passages that recur wherever their lines break.
 
 Paragraphs are compared by their sets of five-word shingles.  MinHash values are
 taken in bands; paragraphs that agree in a whole band are compared exactly.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dentlake.llm.components import connected_components
 from dentlake.llm.groups import whole_groups
+from dentlake.llm.word_runs import recurring_passages
 from dentlake.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -108,18 +110,20 @@ def _compare_in_bands(similarity: float):
 
 
 def repeated_paragraphs(docs: DataFrame, id: str, text: str, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
-    """(id, paragraph, first_id, removed): a row for each paragraph (a line, numbered
-    from 0) of at least ``min_words`` words that has a copy or near copy elsewhere.
+    """(id, paragraph, word, n_words, first_id, removed): a row for each paragraph (a line,
+    numbered from 0) of at least ``min_words`` words that has a copy or near copy elsewhere,
+    and for each other passage as long that recurs.
 
     Paragraphs joined by chains of similar ones form a group; ``first_id`` is the
     smallest id in it.  The group's first paragraph stays, all others are to be
-    removed.  Ids are whole numbers, unique and not null; null texts have no
-    paragraphs.
+    removed.  Other passages lie across lines or within a longer one, from ``word``
+    on; see ``recurring_passages``.  Ids are whole numbers, unique and not null; null
+    texts have no paragraphs.
     """
     lines = docs.select(F.col(id).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
     lines = lines.where(F.size(F.split("line", " ")) >= min_words).withColumn("name", F.xxhash64(F.lower("line")))
-    lines = lines.where(F.size(F.split(F.trim("line"), r"\s+")) >= min_words)
-    places = checkpointed(lines.select("id", "paragraph", "name", band_keys(F.col("line")).alias("bands")))
+    lines = lines.withColumn("n_words", F.size(F.split(F.trim("line"), r"\s+"))).where(F.col("n_words") >= min_words)
+    places = checkpointed(lines.select("id", "paragraph", "n_words", "name", band_keys(F.col("line")).alias("bands")))
     firsts = places.groupBy("name", "bands").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     banded = firsts.select("name", "id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -130,7 +134,12 @@ def repeated_paragraphs(docs: DataFrame, id: str, text: str, similarity: float =
     links = rows.repartition("band").sortWithinPartitions("band").mapInArrow(_compare_in_bands(similarity), "a long, b long")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "name")
     copied = firsts.groupBy("name").agg(F.sum("n").alias("n")).join(groups, "name", "left").where("n > 1 OR component IS NOT NULL")
-    found = checkpointed(places.select("id", "paragraph", "name").join(copied.select("name", F.coalesce("component", "name").alias("group")), "name"))
+    found = checkpointed(places.select("id", "paragraph", "n_words", "name").join(copied.select("name", F.coalesce("component", "name").alias("group")), "name"))
     place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31) + F.col("paragraph")
     earliest = found.groupBy("group").agg(F.min("id").alias("first_id"), F.min(place.cast("decimal(38,0)")).alias("first"))
-    return found.join(earliest, "group").select(F.col("id").alias(id), "paragraph", "first_id", (place != F.col("first")).alias("removed"))
+    columns = ["id", "paragraph", "word", "n_words", "first_id", "removed"]
+    whole = found.join(earliest, "group").withColumns({"word": F.lit(0), "removed": place != F.col("first")}).select(columns)
+    within = found.select("id", "paragraph", F.col("n_words").alias("n_line"))
+    inside = (F.col("p.id") == F.col("w.id")) & (F.col("p.paragraph") == F.col("w.paragraph")) & (F.col("word") + F.col("n_words") <= F.col("n_line"))
+    others = recurring_passages(docs, id, text, min_words).alias("p").join(within.alias("w"), inside, "left_anti")
+    return whole.union(others.select(columns)).withColumnRenamed("id", id)

@@ -1,0 +1,123 @@
+"""Runs of words that recur in a corpus, wherever their lines break.
+
+Each run of a given number of words has a core: of the shorter runs in it, the
+one with the least hash.  Equal runs have equal cores, so only those around cores
+that occur twice are counted.  Words are compared in lower case.
+"""
+
+from __future__ import annotations
+
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dentlake.llm.repeats import window_least
+from dentlake.session import checkpointed
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64((1 << 32) - 1)
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` hashed words."""
+    n = len(words) - size + 1
+    hashes = np.zeros(n, "u8")
+    for i in range(size):
+        hashes = hashes * _ODD + words[i : i + n]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _ODD
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the number of words in each line."""
+    lines = [line.split() for line in text.lower().encode().split(b"\n")]
+    return np.array([*map(xxhash.xxh64_intdigest, chain.from_iterable(lines))], "u8"), np.array([*map(len, lines)], "i8")
+
+
+def cores(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each core, and the first of the runs of ``length`` words that have it, with the number of all runs at the end."""
+    if len(words) < length:
+        return np.zeros(0, "i8"), np.zeros(1, "i8")
+    hashes = run_hashes(words, length // 2)
+    marked = hashes & ~_PLACE | np.arange(len(hashes), dtype="u8")
+    core = window_least(marked, length - length // 2 + 1) & _PLACE
+    starts = np.concatenate([[0], np.nonzero(core[1:] != core[:-1])[0] + 1])
+    return hashes[core[starts]].view("i8"), np.append(starts, len(core))
+
+
+def core_hashes(text: Column, length: int) -> Column:
+    @F.pandas_udf("array<long>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return pd.Series([cores(hashed_words(t)[0], length)[0] for t in texts], dtype=object)
+
+    return hashes(text)
+
+
+def runs_around(text: Column, which: Column, length: int) -> Column:
+    """For each core with one of the given numbers: the place of its first run, the hashes of
+    all its runs, and the lines they begin in, with the place of each line's first word."""
+
+    @F.arrow_udf("array<struct<at: int, runs: array<bigint>, lines: array<int>, starts: array<int>>>")
+    def around(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for text, chosen in zip(texts, numbers):
+            found, (words, sizes) = [], hashed_words(text.as_py())
+            starts, runs = cores(words, length)[1], run_hashes(words, length).view("i8")
+            lines = np.nonzero(sizes)[0]
+            first = (np.cumsum(sizes) - sizes)[lines]
+            for i in sorted(chosen.as_py()):
+                at, end = starts[i], starts[i + 1]
+                part = slice(np.searchsorted(first, at, "right") - 1, np.searchsorted(first, end))
+                found.append({"at": int(at), "runs": runs[at:end], "lines": lines[part], "starts": first[part]})
+            out.append(found)
+        kind = [("at", pa.int32()), ("runs", pa.list_(pa.int64())), ("lines", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32()))]
+        return pa.array(out, pa.list_(pa.struct(kind)))
+
+    return around(text, which)
+
+
+def recurring_passages(docs: DataFrame, id: str, text: str, length: int) -> DataFrame:
+    """(id, paragraph, word, n_words, first_id, removed): passages made of runs of
+    ``length`` words that occur more than once.
+
+    A passage begins in the line ``paragraph`` at ``word``, both numbered from 0.
+    ``first_id`` is the smallest id that has one of its runs; ``removed`` tells
+    whether all its runs occur earlier.
+    """
+    docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
+    placed = docs.select("id", F.posexplode(core_hashes(F.col("text"), length)).alias("no", "core"))
+    recurring = placed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    chosen = placed.join(recurring, "core").groupBy("id").agg(F.collect_list("no").alias("chosen"))
+    around = docs.join(chosen, "id").select("id", F.inline(runs_around(F.col("text"), F.col("chosen"), length)))
+    around = checkpointed(around.withColumn("same", F.xxhash64("runs")))
+    # Copied surroundings have the same runs, which are counted together.
+    copies = around.groupBy("same").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first"), F.any_value("runs").alias("runs"))
+    runs = copies.select("same", "n", "first", F.posexplode("runs").alias("i", "run"))
+    runs = runs.select("same", "n", "i", "run", F.struct(F.col("first.id").alias("id"), (F.col("first.at") + F.col("i")).alias("at")).alias("first"))
+    earliest = runs.groupBy("run").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1").select("run", "first")
+    shared = runs.select("same", "i", "run").join(earliest, "run").select("same", "i", F.col("first.id").alias("first_id"), (F.col("first.at") - F.col("i")).alias("first_at"))
+    # Runs around one core that follow each other in the first text, too, are one stretch.
+    shared = shared.groupBy("same", "first_id", "first_at").agg(F.min("i").alias("i"), F.max("i").alias("j"))
+    found = around.select("id", "at", "lines", "starts", "same").join(shared, "same")
+    start, last = F.col("at") + F.col("i"), F.col("at") + F.col("j")
+    line = F.size(F.filter("starts", lambda place: place <= start)) - 1
+    removed = (F.col("id") != F.col("first_id")) | (F.col("at") != F.col("first_at"))
+    found = found.select(
+        "id", start.alias("start"), last.alias("last"), F.get("lines", line).alias("paragraph"),
+        (start - F.get("starts", line)).alias("word"), "first_id", removed.alias("removed"),
+    )
+    order = Window.partitionBy("id", "removed").orderBy("start", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("new", F.coalesce(F.col("start") > before + 1, F.lit(True)).cast("int"))
+    found = found.withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    passages = found.groupBy("id", "removed", "passage").agg(
+        F.min(F.struct("start", "paragraph", "word")).alias("begin"), F.max("last").alias("last"), F.min("first_id").alias("first_id")
+    )
+    n_words = (F.col("last") - F.col("begin.start") + length).cast("int")
+    return passages.select("id", "begin.paragraph", "begin.word", n_words.alias("n_words"), "first_id", "removed")

@@ -228,6 +228,15 @@ def test_repeated_paragraphs_are_grouped(docs):
     assert passages.repeated_paragraphs(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_passages_are_found_wherever_their_lines_break(spark):
+    rng = random.Random(6)
+    words = prose(60, rng).split()
+    wrapped = lambda n: "\n".join(" ".join(words[i : i + n]) for i in range(0, 60, n))
+    texts = [prose(50, rng) + "\n" + wrapped(12), wrapped(17), f"{prose(45, rng)} {' '.join(words)} {prose(45, rng)}", " ".join(words[:39]), prose(300, rng)]
+    rows = passages.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "i long, t string"), "i", "t").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 0, 60, 0, False), (1, 0, 0, 60, 0, True), (2, 0, 45, 60, 0, True)]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     story = "<h1>Title &amp; more</h1><p>First  paragraph,\nwhich is <b>long</b> enough to be told from a menu or a notice.<p>Short."
     around = "<nav><a href=/>Home</a></nav>{}<aside>Other stories you may like to read after this one.</aside><footer>&copy; us</footer>"
