@@ -6,8 +6,9 @@ and for each of its variants with one word less, and equal keys bring near
 lines together.  Only lines that share one half with another line can have such
 a neighbour; all others are left out before variants are made.
 
-A key is the exclusive or of the hashes of all neighbouring words, so that a
-variant's key follows from the line's in one step.
+A key is the hash of all words.  For long lines it is the exclusive or of the
+hashes of all neighbouring words, so that a variant's key follows from the line's
+in one step.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from dentlake.session import checkpointed
 
-#: Shorter lines are too common to tell copying, and stay.
-MIN_WORDS = 5
 #: In shorter lines one word may make the difference; only exact repeats count.
-MIN_WORDS_NEAR = 10
+MIN_WORDS_NEAR = 5
+#: Lines with more words get keys in which neighbours that recur in a line cancel out.
+HASHED_WORDS = 20
+#: What blank lines consist of; they part paragraphs, and stay.
+_BLANK = " \t\r\f\v\u00a0\u3000"
 
 _LINES_A_TEXT = 1 << 31
 
@@ -49,11 +52,13 @@ def _variants(lines: DataFrame) -> DataFrame:
     """
     pair = lambda i, j: F.xxhash64(F.get("padded", i), F.get("padded", j))
     steps = F.transform(F.sequence(F.lit(0), F.size("padded") - 2), lambda i: pair(i, i + 1))
-    lines = lines.withColumn("padded", F.concat(F.array(F.lit("\n")), "words", F.array(F.lit("\n\n")))).withColumn("steps", steps)
+    lines = lines.withColumn("padded", F.concat(F.array(F.lit("\n")), "words", F.array(F.lit("\n\n"))))
+    n = F.size("words")
+    lines = lines.withColumn("steps", F.when(n > HASHED_WORDS, steps))
     lines = lines.withColumn("whole", F.aggregate("steps", F.lit(0).cast("long"), lambda key, step: key.bitwiseXOR(step)))
     change = lambda i: F.get("steps", i - 1).bitwiseXOR(F.get("steps", i)).bitwiseXOR(pair(i - 1, i + 1))
-    less = lambda i: F.col("whole").bitwiseXOR(change(i))
-    n = F.size("words")
+    others = lambda i: F.xxhash64(F.concat(F.slice("words", 1, i - 1), F.slice("words", i + 1, n)))
+    less = lambda i, m: F.when(m <= HASHED_WORDS, others(i)).otherwise(F.col("whole").bitwiseXOR(change(i)))
     shared = lambda side: F.col("sides").bitwiseAND(F.lit(1 << side)) != 0
 
     def beyond(first: int, m: Column) -> Column:
@@ -63,9 +68,9 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
     entries = F.concat(
-        F.array(entry("whole", F.col("whole"))),
-        F.transform(beyond(0, n), lambda i: entry("same", F.xxhash64(less(i), i))),
-        F.transform(beyond(2, n - 1), lambda i: entry("longer", less(i))),
+        F.array(entry("whole", F.when(n <= HASHED_WORDS, F.xxhash64("words")).otherwise(F.col("whole")))),
+        F.transform(beyond(0, n), lambda i: entry("same", F.xxhash64(less(i, n), i))),
+        F.transform(beyond(2, n - 1), lambda i: entry("longer", less(i, n - 1))),
     )
     return lines.select("hash", "place", F.inline(entries))
 
@@ -109,11 +114,11 @@ def repeated_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
 
     Earlier means a smaller id, or the same document and a smaller line number.
     A line goes if any earlier line equals it or is one edit away, whether or
-    not that one stays itself.  Ids are whole numbers, unique and not null.
+    not that one stays itself; blank lines stay.  Ids are whole numbers, unique and not null.
     """
     lines = docs.select(F.col(id).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("no", "line"))
     n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.where(n_words >= MIN_WORDS).select(
+    lines = lines.where(F.trim("line", F.lit(_BLANK)) != "").select(
         "id",
         "no",
         "line",

@@ -139,7 +139,7 @@ def test_repeated_lines_go_but_for_the_first(docs):
 
 def test_lines_one_word_apart_are_found_wherever_the_word_is(spark):
     rng = random.Random(8)
-    lines: list[list[str]] = [rng.choices("ab", k=rng.randint(9, 12)) for _ in range(12)]
+    lines: list[list[str]] = [rng.choices("ab", k=rng.randint(3, 12)) for _ in range(12)]
     for _ in range(150):  # made-up lines: earlier ones with up to two words changed, so that words repeat
         words = list(rng.choice(lines))
         for _ in range(rng.randint(0, 2)):
@@ -151,8 +151,8 @@ def test_lines_one_word_apart_are_found_wherever_the_word_is(spark):
         if len(a) < len(b):
             a, b = b, a
         if a == b:
-            return len(a) >= line_dedup.MIN_WORDS
-        if len(b) < line_dedup.MIN_WORDS_NEAR:
+            return True
+        if len(b) < 5:
             return False
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) == 1
@@ -163,6 +163,14 @@ def test_lines_one_word_apart_are_found_wherever_the_word_is(spark):
     assert gone == {i for i, words in enumerate(lines) if any(near(words, earlier) for earlier in lines[:i])}
 
 
+def test_short_lines_and_lines_without_spaces_go_and_blank_ones_stay(spark):
+    # Made-up texts.
+    texts = ["All rights kept.\n\none\n日本語の長い行です", "one\n\n \t\nnew\nAll rights kept.\n日本語の長い行です", "a b c d e\n\na b x d e\na b x d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i long, t string")
+    got = {r.i: r.t for r in line_dedup.drop_repeated_lines(docs, "i", "t").collect()}
+    assert got == {0: texts[0], 1: "\n \t\nnew", 2: "a b c d e\n\na b x d"}
+
+
 def test_exact_search_finds_what_comparing_all_finds(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)).round(1).astype("f4")
