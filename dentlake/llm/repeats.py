@@ -8,7 +8,9 @@ so only texts around cores that occur twice need be compared:
 2. cut out the region of every core that recurs: all strings that have it;
 3. equal regions repeat each other wholly; different regions of one core are
    sorted by their suffixes, and neighbours with a common start of full length
-   share a string.  The core itself counts as one symbol there.
+   share a string.  The core itself counts as one symbol there.  Of a core with
+   more than ``SORTED_REGIONS`` different regions, which may be too many for one
+   task, the strings are counted by their digests instead.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ CORE = 120
 PART = 1 << 20
 #: Bytes around cores that are sorted together, unless one core has more.
 SORTED = 1 << 18
+#: Different regions of one core that are sorted in one task.
+SORTED_REGIONS = 1000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype="u8")
@@ -151,6 +155,20 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 begin = end
 
 
+def _counted_strings(different: DataFrame) -> DataFrame:
+    """(region, strings) as ``_compare_regions`` gives them, a run for each string; no task needs all regions of a core."""
+    beside = LENGTH - CORE
+    starts = F.sequence(F.lit(0), F.octet_length("around") - beside)
+    placed = different.select("core", "lead", "around", "region", F.explode(starts).alias("at"))
+    # Strings of one core are equal if they have it at the same place and the same bytes beside it.
+    rest = F.unhex(F.md5(F.substring("around", F.col("at") + 1, F.lit(beside))))
+    placed = placed.select("region", "at", "core", (F.col("lead") - F.col("at")).alias("before"), rest.alias("rest"))
+    string = ["core", "before", "rest"]
+    shared = placed.groupBy(string).agg(F.count("*").alias("n")).where("n > 1").select(string)
+    run = F.struct(F.col("at").alias("first"), F.col("at").alias("last"))
+    return placed.join(shared, string).groupBy("region").agg(F.collect_list(run).alias("strings"))
+
+
 def repeated_strings(docs: DataFrame, id: str, text: str) -> DataFrame:
     """(id, spans): runs of string starts (first, last) in each text, given as
     binary, whose strings also begin somewhere else; texts without any have no row."""
@@ -161,12 +179,16 @@ def repeated_strings(docs: DataFrame, id: str, text: str) -> DataFrame:
     cut = docs.join(chosen, "id").select("id", F.explode(regions(F.col("text"), F.col("chosen"))).alias("r")).select("id", "r.*")
     cut = checkpointed(cut.withColumn("region", F.xxhash64("core", "lead", "around")))
     copies = cut.groupBy("region", "core").agg(F.count("*").alias("copies"))
-    several = copies.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    different = cut.join(several, "core").select("core", "lead", "around", "region").distinct()
+    several = copies.groupBy("core").agg(F.count("*").alias("n_regions")).where("n_regions > 1")
+    different = checkpointed(cut.join(several, "core").select("core", "lead", "around", "region", "n_regions").distinct())
+    few = F.col("n_regions") <= SORTED_REGIONS
     shared = (
-        different.repartition("core")
+        different.where(few)
+        .drop("n_regions")
+        .repartition("core")
         .sortWithinPartitions("core")
         .mapInArrow(_compare_regions, "region long, strings array<struct<first: int, last: int>>")
+        .union(_counted_strings(different.where(~few)))
     )
     found = copies.join(shared, "region", "left").select("region", "copies", "strings").where("copies > 1 OR size(strings) > 0")
     strings = F.when(F.col("copies") > 1, F.array(F.struct(F.lit(0).alias("first"), (F.col("n") - 1).alias("last")))).otherwise(F.col("strings"))

@@ -230,6 +230,29 @@ def test_repeated_strings_go_in_all_places(docs):
     assert repeats.drop_repeated_strings(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_no_task_sorts_all_regions_of_a_common_string(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [f"{prose(30, rng)} {SHARED[:300]} {prose(5, rng)}" for _ in range(repeats.SORTED_REGIONS + 50)]
+    compare, most = repeats._compare_regions, 1000
+
+    def compare_few(batches):
+        batches = list(batches)
+        cores = [core for batch in batches for core in batch.column("core").to_pylist()]
+        assert all(cores.count(core) <= most for core in set(cores))
+        return compare(iter(batches))
+
+    monkeypatch.setattr(repeats, "_compare_regions", compare_few)
+    rows = repeats.drop_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "i long, t string"), "i", "t").collect()
+    data, seen = [t.encode() for t in texts], {}
+    for d in data:
+        for i in range(len(d) - repeats.LENGTH + 1):
+            seen[d[i : i + repeats.LENGTH]] = seen.get(d[i : i + repeats.LENGTH], 0) + 1
+    for row in rows:
+        d = data[row.i]
+        gone = {i + k for i in range(len(d) - repeats.LENGTH + 1) if seen[d[i : i + repeats.LENGTH]] > 1 for k in range(repeats.LENGTH)}
+        assert row.kept == bytes(b for i, b in enumerate(d) if i not in gone) and row.n_spans == 1
+
+
 def test_repeated_paragraphs_are_grouped(docs):
     got = {(r.doc_id, r.paragraph): (r.first_id, r.removed) for r in passages.repeated_paragraphs(docs, "doc_id", "text").collect()}
     assert got == {(4, 0): (4, False), (5, 0): (4, True), (6, 1): (4, True), (7, 0): (4, True)}
