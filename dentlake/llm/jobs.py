@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dentlake.llm import bpe, decontaminate, html_text, language, line_dedup, nearest, passages, repeats, simhash, token_counts
+from dentlake.llm import (
+    bpe, conversations, decontaminate, html_text, language, lexical, line_dedup, nearest, passages, personal_data, repeats, simhash, token_counts,
+)
 from dentlake.session import checkpointed
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -123,3 +125,29 @@ def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    found = lexical.search(table(spark, tables_dir, "documents"), "doc_id", "text", table(spark, tables_dir, "benchmark"), "item_id", "text")
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def repair_conversations(rows: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and the digest of the repaired text of each conversation."""
+    use_small_batches(rows.sparkSession)
+    return conversations.summarise(conversations.repair(rows, "conv_id", "turn", "role", "text"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers of persons in every document: how many have a strict form, and all spans."""
+    found = personal_data.find(table(spark, tables_dir, "documents"), "doc_id", "text")
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.in_order(F.col("known")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.in_order(F.concat("known", "found")).alias("spans"),
+        F.size("found").cast("long").alias("n_found"),
+    )
