@@ -43,3 +43,12 @@ def null_count(columns: Iterable[str], same_type: bool = False) -> Column:
     if same_type:
         return (F.lit(len(cols)) - F.size(F.array_compact(F.array(*cols)))).cast("int")
     return balanced_sum([c.isNull().cast("int") for c in cols]).cast("int")
+
+
+def row_digest(columns: Iterable[str]) -> Column:
+    """SHA-256 of text columns; null differs from every text, and no two rows look alike.
+
+    Each value is preceded by its length, so that columns can't run into each other.
+    """
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in (F.col(quoted(n)) for n in columns)]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))

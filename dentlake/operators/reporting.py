@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dentlake.functions.casts import amount_or_zero, is_missing_amount, lenient_double
 from dentlake.operators.ordering import number_rows
@@ -57,6 +58,11 @@ SUM_COLUMNS: dict[str, str] = {
 }
 
 
+SUMS_SCHEMA = T.StructType([
+    T.StructField(c, {"exact_sum": T.DecimalType(38, 12), "amount_sum": T.DoubleType()}.get(c, T.LongType())) for c in SUM_COLUMNS
+])
+
+
 def damage_sums(cleansed: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
     """Per-group totals of the report, which merge exactly across batches.
 

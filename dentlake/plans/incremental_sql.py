@@ -20,3 +20,11 @@ CLEANSED_ROWS_OF_UNION = cleansed_rows_sql(UNION_OF_LANDED_AND_ARRIVED)
 REPORT_OF_UNION = damage_report_sql(CLEANSED_ROWS_OF_UNION)
 
 TOP_TEN_OF_2016_OF_UNION = top_ten_sql(REPORT_OF_UNION, where=f"build_year = {REPORT_YEAR}")
+
+# Delivered shards replace their landed rows.
+_WITH_DELIVERY = f"""(
+  SELECT {CSV_LIST} FROM damage_raw WHERE shard_id NOT IN (SELECT shard_id FROM delivery_lines)
+  UNION ALL SELECT {CSV_LIST} FROM ({shard_records_sql('delivery_lines')})
+)"""
+
+REPORT_WITH_DELIVERY = damage_report_sql(cleansed_rows_sql(_WITH_DELIVERY))
