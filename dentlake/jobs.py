@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from dentlake.functions import labels
 from dentlake.functions.casts import lenient_double, lenient_int
-from dentlake.operators import audits, cleaning, reporting
+from dentlake.operators import audits, cleaning, history, reporting
 from dentlake.operators.ordering import number_rows
-from dentlake.plans import daily, incremental, mart, shards, stages
+from dentlake.plans import daily, incremental, landing_run, mart, shards, stages
 from dentlake.schema import NULL_COUNT_COLUMN, REPORT_SCHEMA, REPORT_YEAR, cleansed_schema
-from dentlake.session import scratch_path
+from dentlake.session import checkpointed, scratch_path
 from dentlake.sources import files, jdbc, landing, shard_text
 
 
@@ -238,6 +238,17 @@ def top_damage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.top_n_per_group(report_rows(spark, tables_dir, REPORT_YEAR))
 
 
+def daily_ranking_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2016 top ten per country as each past daily run would have published it."""
+    return history.ranking_by_run(raw_rows(spark, tables_dir))
+
+
+def top_damage_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The damage reports behind every entry of the 2016 top ten."""
+    cleansed = checkpointed(cleaning.cleanse(raw_rows(spark, tables_dir), year=REPORT_YEAR))
+    return history.ranking_evidence(cleansed, reporting.damage_report(cleansed))
+
+
 def mart_length_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows with a label too long for the mart."""
     return audits.mart_length_validation(report_rows(spark, tables_dir))
@@ -257,8 +268,10 @@ def shard_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ragged_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines whose field count is not 28."""
-    return shard_text.ragged_lines(table(spark, tables_dir, "shard_lines"))
+    """Data lines whose field count is not 28, written with their text to a reject output."""
+    out = scratch_path(spark, "rejects")
+    files.write_parquet(shard_text.ragged_lines(table(spark, tables_dir, "shard_lines")), out)
+    return files.read_parquet(spark, out).select("shard_id", "line_no", "fields")
 
 
 # Sinks.
@@ -306,6 +319,25 @@ def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_landing(spark: SparkSession, tables_dir: str, area: landing_run.LandingArea, run: str, cleansed_dir: str, report_dir: str) -> DataFrame:
+    """Land what ``run`` has yet to land, then cleanse and report everything landed; the run's log entries.
+
+    A stopped run is resumed by the same call.
+    """
+    tables = (table(spark, tables_dir, name) for name in ("shard_listing", "landing_log", "shard_lines", "delivery_lines"))
+    entries = landing_run.land(area, run, *tables)
+    stages.cleanse_stage(area.records(), cleansed_dir)
+    stages.report_stage(spark, cleansed_dir, report_dir)
+    return entries
+
+
+def land_pending_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One landing run from start to end; its log entries."""
+    area = landing_run.LandingArea(spark, scratch_path(spark, "landing"))
+    entries = run_landing(spark, tables_dir, area, "daily", scratch_path(spark, "cleansed"), scratch_path(spark, "report"))
+    return entries.select("shard_id", "attempt", "status", "rows_written", "header_ok", "ragged_lines")
+
+
 def land_listed_shards(
     spark: SparkSession, tables_dir: str, shard_paths: list[str], raw_dir: str
 ) -> DataFrame:
@@ -338,19 +370,21 @@ def mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.define_top_view(spark)
 
 
+def mart_create_table(spark: SparkSession, location: str) -> DataFrame:
+    """Drop the mart and create it anew, empty, at ``location``; its columns and number of rows."""
+    mart.create_mart_table(spark, location)
+    return mart.table_columns(spark)
+
+
 def mart_year_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the mart from landed rows, then reload only the years the arrived shards touch."""
-    landed = raw_rows(spark, tables_dir)
-    batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
-    sums_dir = scratch_path(spark, "sums")
-    incremental.start_sums(landed, sums_dir)
+    batch = arrived_records(spark, tables_dir)
+    store = incremental.store_of(spark, scratch_path(spark, "store"), raw_rows(spark, tables_dir))
     mart.create_mart_table(spark, scratch_path(spark, "mart"))
-    mart.overwrite_years(spark, incremental.full_report(spark, sums_dir))
-    batch_id = incremental.batch_id_of(batch)
-    seen_dir = scratch_path(spark, "seen")
-    incremental.add_batch_sums(spark, landed, batch, sums_dir, seen_dir, batch_id)
-    years = incremental.touched_years(batch)
-    mart.overwrite_years(spark, incremental.year_report(spark, sums_dir, years))
+    mart.overwrite_years(spark, store.report())
+    incremental.take_in(store, batch, batch)
+    years = incremental.cleansed_of(incremental.keyed_rows(batch)).select("build_year").distinct()
+    mart.overwrite_years(spark, store.report().join(years, "build_year", "left_semi"))
     return mart.mart_rows(spark)
 
 
@@ -368,30 +402,40 @@ def jdbc_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Incremental merges of newly arrived shards.
+# Incremental updates by newly arrived and republished shards.
 
 
-def cleanse_new_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleanse the landed rows, then append the cleansed new rows of the arrived shards."""
-    landed = raw_rows(spark, tables_dir)
+def arrived_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the arrived shards, landed from their text; a source of their own each,
+    so that they add to the landed rows."""
     batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
-    cleansed_dir, seen_dir = scratch_path(spark, "cleansed"), scratch_path(spark, "seen")
-    incremental.start_cleansed(landed, cleansed_dir)
-    return incremental.merge_cleansed(
-        spark, landed, batch, cleansed_dir, seen_dir, incremental.batch_id_of(batch)
-    )
+    return batch.withColumn("source", F.concat(F.lit("arrived "), F.col("shard_id").cast("string")))
+
+
+def cleanse_new_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleanse the landed rows, then add the cleansed new rows of the arrived shards."""
+    batch = arrived_records(spark, tables_dir)
+    store = incremental.store_of(spark, scratch_path(spark, "store"), raw_rows(spark, tables_dir))
+    incremental.take_in(store, batch, batch)
+    return store.cleansed()
 
 
 def report_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report the landed rows, then update only the groups the arrived shards touch."""
-    landed = raw_rows(spark, tables_dir)
-    batch = landing.land_shard_text(table(spark, tables_dir, "shard_lines"), scratch_path(spark, "landed"))
-    sums_dir, report_dir = scratch_path(spark, "sums"), scratch_path(spark, "report")
-    incremental.start_report(landed, sums_dir, report_dir)
-    return incremental.merge_report(
-        spark, landed, batch, sums_dir, report_dir, scratch_path(spark, "seen"),
-        incremental.batch_id_of(batch),
-    )
+    batch = arrived_records(spark, tables_dir)
+    store = incremental.store_of(spark, scratch_path(spark, "store"), raw_rows(spark, tables_dir))
+    incremental.take_in(store, batch, batch)
+    return store.report()
+
+
+def republished_shards_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report after a later delivery replaced the shards it holds and added new ones."""
+    lines = table(spark, tables_dir, "delivery_lines")
+    source = F.col("shard_id").cast("string").alias("source")
+    records = landing.land_shard_text(lines, scratch_path(spark, "delivered")).select("*", source)
+    store = incremental.store_of(spark, scratch_path(spark, "store"), raw_rows(spark, tables_dir))
+    incremental.take_in(store, records, lines.select(source))
+    return store.report()
 
 
 def daily_scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:

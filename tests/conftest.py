@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("damage_raw", "shard_lines", "shard_listing", "landing_log")
+TABLES = ("damage_raw", "shard_lines", "shard_listing", "landing_log", "delivery_lines", "country_names")
 
 
 def data_dir(name: str) -> str:

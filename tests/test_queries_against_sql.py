@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dentlake import jobs
-from dentlake.operators import audits_sql, cleaning_sql, reporting_sql
+from dentlake.operators import audits_sql, cleaning_sql, history_sql, reporting_sql
 from dentlake.plans import incremental_sql, shards_sql
 from dentlake.sources import shard_text_sql
 
@@ -61,6 +61,9 @@ CASES = {
     "late_row_audit": (jobs.late_row_audit, audits_sql.LATE_ROWS_PER_SHARD),
     "shard_row_reconciliation": (jobs.shard_row_reconciliation, shards_sql.ROW_RECONCILIATION),
     "country_spelling_variants": (jobs.country_spelling_variants, audits_sql.COUNTRY_SPELLING_VARIANTS),
+    "land_pending_shards": (jobs.land_pending_shards, shards_sql.LANDING_ATTEMPTS),
+    "republished_shards_refresh": (jobs.republished_shards_refresh, incremental_sql.REPORT_WITH_DELIVERY),
+    "top_damage_evidence": (jobs.top_damage_evidence, history_sql.EVIDENCE),
 }
 
 
