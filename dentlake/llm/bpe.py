@@ -20,8 +20,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +28,12 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from dentlake.llm.worker_models import kept
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: What one Python worker keeps at most; beyond that it starts afresh.
-MAX_CACHED_PIECES = 120_000
+MAX_CACHED_PIECES = 300_000
 MAX_CACHED_PIECE_CHARS = 40
 MAX_STATES = 120_000
 
@@ -45,6 +46,9 @@ MIN_EMITTED = 64
 _WORD_END = regex.compile(r"\S(?= )")
 _NODE_BITS = 24
 _NODE = (1 << _NODE_BITS) - 1
+#: In an open path: the node since the last token, times 256.
+_AT_BITS = 32
+_AT = (1 << _AT_BITS) - 1
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -60,16 +64,16 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]] | None] = {}
-        # The tree of all tokens: nodes by 256 * parent + byte, and the token that ends at each.
+        # The tree of all tokens: nodes, times 256, by 256 * parent + byte, and the token that ends at each.
         self.nodes: dict[int, int] = {}
         self.ending = [-1]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                node = self.nodes.setdefault(node << 8 | byte, len(self.ending))
-                if node == len(self.ending):
+                node = self.nodes.setdefault(node | byte, len(self.ending) << 8)
+                if node >> 8 == len(self.ending):
                     self.ending.append(-1)
-            self.ending[node] = rank
+            self.ending[node >> 8] = rank
         self.clear()
 
     def clear(self) -> None:
@@ -134,13 +138,13 @@ class Transducer:
         """The next state and, in the lower bits, the last token of what has been read."""
         byte, paths, last = key & 255, [], -1
         for path in self.states[key >> 8]:
-            node = self.nodes.get((path & _NODE) << 8 | byte)
+            node = self.nodes.get(path & _AT | byte)
             if node is not None:
-                paths.append(path & ~_NODE | node)
-                token = self.ending[node]
-                if last < 0 <= token and self.may_follow((path >> _NODE_BITS) - 1, token):
+                paths.append(path & ~_AT | node)
+                token = self.ending[node >> 8]
+                if last < 0 <= token and self.may_follow((path >> _AT_BITS) - 1, token):
                     last = token
-        paths.append(last + 1 << _NODE_BITS)
+        paths.append(last + 1 << _AT_BITS)
         state = tuple(paths)
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
@@ -151,12 +155,16 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:  # a whole piece that is a token needs no merges
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
+        if len(self.states) > MAX_STATES or len(self.stays) > MAX_STATES:
             self.clear()
         number, moves, lasts, out = 0, self.moves, [], []
-        for byte in piece:
-            key = number << 8 | byte
-            found = moves.get(key) or self.move(key)
+        for at, byte in enumerate(piece):
+            found = moves.get(number << 8 | byte)
+            if found is None:
+                # One new state a piece: what pieces seldom have in common isn't kept.
+                found = self.move(number << 8 | byte)
+                lasts.append(found & _NODE)
+                return out + self.follow(self.states[found >> _NODE_BITS], piece[at + 1 :], lasts)
             number = found >> _NODE_BITS
             lasts.append(found & _NODE)
             if len(lasts) > MIN_EMITTED and len(self.states[number]) == 1:
@@ -164,6 +172,29 @@ class Transducer:
                 lasts = []
         return out + self.certain(lasts)
 
+    def follow(self, paths: Iterable[int], rest: bytes, lasts: list[int]) -> list[int]:
+        """The tokens of a piece whose first bytes led to ``paths``, without keeping states."""
+        child, ending, stays, out = self.nodes.get, self.ending, self.stays, []
+        for byte in rest:
+            open_paths, last = [], -1
+            for path in paths:
+                node = child(path & _AT | byte)
+                if node is not None:
+                    path += node - (path & _AT)
+                    open_paths.append(path)
+                    if last < 0 <= (token := ending[node >> 8]):
+                        before = (path >> _AT_BITS) - 1
+                        fits = stays.get((before << 32) + token)
+                        if self.may_follow(before, token) if fits is None else fits:
+                            last = token
+            open_paths.append(last + 1 << _AT_BITS)
+            paths = open_paths
+            lasts.append(last)
+            if len(lasts) > MIN_EMITTED and len(paths) == 1:
+                out += self.certain(lasts)
+                lasts = []
+        return out + self.certain(lasts)
+
     def certain(self, lasts: list[int]) -> list[int]:
         """The tokens of the bytes read, from the last token at each byte."""
         out, at = [], len(lasts)
@@ -201,6 +232,10 @@ class Encoder(dict):
     def encode(self, text: str | None) -> bytes:
         return b"".join([b"".join(map(self.__getitem__, self.split(part))) for part in parts(text or "")])
 
+    def count(self, text: str | None) -> int:
+        """Number of tokens."""
+        return sum(sum(map(len, map(self.__getitem__, self.split(part)))) for part in parts(text or "")) // 4
+
 
 def parts(text: str) -> Iterator[str]:
     """A long text in parts that start with a space after a character that is none;
@@ -250,17 +285,10 @@ def decode(tokens: dict[int, bytes], ids: bytes | None, part: int = 1 << 16) ->
     return "".join([*map(stream.feed, parts), stream.finish()])
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(rank_lines: bytes, pattern: str) -> Encoder:
-    """One encoder for all tasks of a Python worker, so that its states and pieces are used again."""
+def encoder(rank_lines: bytes, pattern: str) -> Encoder:
     return Encoder(parse_ranks(rank_lines), pattern)
 
 
-@lru_cache(maxsize=1)
-def worker_tokens(rank_lines: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(rank_lines).items()}
-
-
 def _in_parts(function, values: pa.Array, kind: pa.DataType, rows: int = 256) -> pa.Array:
     """``function`` of each value; only a few at a time are Python objects."""
     parts = (values.slice(i, rows).to_pylist() for i in range(0, len(values), rows))
@@ -284,29 +312,40 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def packed_ids(texts: pa.Array) -> pa.Array:
-            return _in_parts(worker_encoder(lines.value, pattern).encode, texts, pa.binary())
+            return _in_parts(kept(encoder, lines.value, pattern).encode, texts, pa.binary())
 
         # A plan may repeat deterministic functions in every column that uses them.
         return packed_ids.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """struct<ids, text>: packed token ids of each whole text, and the text decoded from them."""
+        lines, pattern = self.rank_lines, self.pattern
+
+        @F.arrow_udf("struct<ids: binary, text: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            own = kept(encoder, lines.value, pattern)
+            ids = _in_parts(own.encode, texts, pa.binary())
+            return pa.StructArray.from_arrays([ids, _in_parts(lambda p: decode(own.transducer.tokens, p), ids, pa.string())], ["ids", "text"])
+
+        return both.asNondeterministic()(text)
+
     def count(self, text: Column) -> Column:
         """Number of tokens of each whole text."""
         lines, pattern = self.rank_lines, self.pattern
 
         @F.arrow_udf("long")
         def n_tokens(texts: pa.Array) -> pa.Array:
-            encode = worker_encoder(lines.value, pattern).encode
-            return _in_parts(lambda t: len(encode(t)) // 4, texts, pa.int64())
+            return _in_parts(kept(encoder, lines.value, pattern).count, texts, pa.int64())
 
         return n_tokens(text)
 
     def decode(self, ids: Column) -> Column:
         """Text of packed token ids."""
-        lines = self.rank_lines
+        lines, pattern = self.rank_lines, self.pattern
 
         @F.arrow_udf("string")
         def decoded(packed: pa.Array) -> pa.Array:
-            tokens = worker_tokens(lines.value)
+            tokens = kept(encoder, lines.value, pattern).transducer.tokens
             return _in_parts(lambda p: decode(tokens, p), packed, pa.string())
 
         return decoded(ids)

@@ -8,13 +8,13 @@ has.  A run as long as a window (or a whole shorter item) is a hit.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dentlake.llm.worker_models import kept
 from dentlake.session import checkpointed
 
 #: Consecutive words that an item and a document must share.
@@ -132,15 +132,10 @@ class ItemAutomaton:
         return {"n_words": len(sequence), "spans": [{"first": a, "last": b} for a, b in spans], "items": sorted(items)}
 
 
-@lru_cache(maxsize=2)
-def worker_automaton(items: tuple[tuple[str | None, bytes], ...], window: int) -> ItemAutomaton:
-    return ItemAutomaton(items, window)
-
-
 def _matcher(known: Broadcast, window: int):
     @F.arrow_udf(_HITS)
     def hits(texts: pa.Array) -> pa.Array:
-        automaton = worker_automaton(known.value, window)
+        automaton = kept(ItemAutomaton, known.value, window)
         return pa.array([automaton.matches(t.as_py()) for t in texts], _HITS_ARROW)
 
     # A plan may repeat deterministic functions in every filter and column that uses them.

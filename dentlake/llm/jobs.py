@@ -40,13 +40,12 @@ def tokenizer(spark: SparkSession) -> bpe.Tokenizer:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
-    tokens = tokenizer(spark)
-    docs = table(spark, tables_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", tokenizer(spark).round_trip(F.col("text")).alias("t"))
     return docs.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokens.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("t.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

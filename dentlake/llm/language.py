@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dentlake.llm.worker_models import kept
+
 UNDETERMINED = "und"
 
 #: The training sample: documents of each language, and words of each document.
@@ -31,7 +33,14 @@ PART_BYTES = 64
 #: Words that a Python worker remembers at most.
 MAX_KNOWN_WORDS = 200_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+@lru_cache
+def letters() -> re.Pattern:
+    """Runs of letters.  Python counts signs such as ½ and ² as parts of words, which they aren't here."""
+    signs = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+    return re.compile(rf"[^\W\d_{signs}]+")
+
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -195,7 +204,7 @@ class Reader:
     """Adds up the words of whole texts and remembers the sums of each word."""
 
     def __init__(self, model: Model):
-        self.model = model
+        self.model, self.find_words = model, letters().findall
         self.places: dict[str, int] = {}
         self.sums = np.zeros((MAX_KNOWN_WORDS, len(model.languages) + 1), "f4")  # the last column counts bytes
 
@@ -214,7 +223,7 @@ class Reader:
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        split = [_LETTERS.findall(t or "") if self.model.languages else [] for t in texts]
+        split = [self.find_words(t or "") if self.model.languages else [] for t in texts]
         self.learn(set().union(*split))
         found = []
         for words in split:
@@ -227,9 +236,8 @@ class Reader:
         return found
 
 
-@lru_cache(maxsize=1)
-def worker_reader(model: bytes) -> Reader:
-    return Reader(pickle.loads(model))
+def reader_of(packed: bytes) -> Reader:
+    return Reader(pickle.loads(packed))
 
 
 def predict_language(text: Column, model: Model) -> Column:
@@ -242,7 +250,7 @@ def predict_language(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("struct<language: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        reader = worker_reader(packed)
+        reader = kept(reader_of, packed)
         found = [f for i in range(0, len(texts), 200) for f in reader.predict(texts[i : i + 200].to_pylist())]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
