@@ -109,8 +109,8 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph that recurs in the documents, with the first document that has it."""
-    return passages.repeated_paragraphs(table(spark, tables_dir, "documents"), "doc_id", "text")
+    """Every passage that recurs in the documents, with the first document that has it."""
+    return passages.repeated_passages(table(spark, tables_dir, "documents"), "doc_id", "text")
 
 
 def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -253,19 +253,54 @@ def test_no_task_sorts_all_regions_of_a_common_string(spark, monkeypatch):
         assert row.kept == bytes(b for i, b in enumerate(d) if i not in gone) and row.n_spans == 1
 
 
-def test_repeated_paragraphs_are_grouped(docs):
-    got = {(r.doc_id, r.paragraph): (r.first_id, r.removed) for r in passages.repeated_paragraphs(docs, "doc_id", "text").collect()}
-    assert got == {(4, 0): (4, False), (5, 0): (4, True), (6, 1): (4, True), (7, 0): (4, True)}
-    assert passages.repeated_paragraphs(docs.limit(0), "doc_id", "text").count() == 0
+def covered(rows) -> dict[int, set[int]]:
+    """The words of each text that are part of a passage."""
+    found: dict = {}
+    for r in rows:
+        found.setdefault(r[0], set()).update(range(r.word, r.word + r.n_words))
+    return found
 
 
-def test_passages_are_found_wherever_their_lines_break(spark):
+def test_recurring_passages_are_found_and_the_first_stays(docs):
+    rows = passages.repeated_passages(docs, "doc_id", "text").collect()
+    assert {r.doc_id for r in rows} == {4, 5, 6, 7}
+    assert {(r.doc_id, r.removed) for r in rows} >= {(4, False), (5, True), (6, True)} and all(r.first_id == 4 for r in rows if r.doc_id < 6)
+    found = covered(rows)
+    assert found[4] == found[5] == set(range(80))
+    assert set(range(45, 95)) <= found[6] <= set(range(30, 110))
+    assert passages.repeated_passages(docs.limit(0), "doc_id", "text").count() == 0
+
+
+def test_passages_are_found_wherever_their_lines_break_and_with_changes(spark):
     rng = random.Random(6)
-    words = prose(60, rng).split()
-    wrapped = lambda n: "\n".join(" ".join(words[i : i + n]) for i in range(0, 60, n))
-    texts = [prose(50, rng) + "\n" + wrapped(12), wrapped(17), f"{prose(45, rng)} {' '.join(words)} {prose(45, rng)}", " ".join(words[:39]), prose(300, rng)]
-    rows = passages.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "i long, t string"), "i", "t").collect()
-    assert sorted(map(tuple, rows)) == [(0, 1, 0, 60, 0, False), (1, 0, 0, 60, 0, True), (2, 0, 45, 60, 0, True)]
+    words = prose(108, rng).split()
+    wrapped = lambda w, n: "\n".join(" ".join(w[i : i + n]) for i in range(0, len(w), n))
+    changed = [*words[:40], "other", *words[41:77], "words", *words[78:]]
+    texts = [f"{prose(50, rng)}\n{wrapped(words, 12)}", wrapped(changed, 17), f"{prose(45, rng)} {' '.join(words[20:75])} {prose(45, rng)}", " ".join(words[:9]), prose(300, rng)]
+    found = covered(passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "i long, t string"), "i", "t").collect())
+    assert set(found) == {0, 1, 2}
+    assert len(found[0]) > 80 and len(found[1]) > 65 and len(found[2]) > 25
+    assert found[0] <= set(range(50, 158)) and found[2] <= set(range(45, 100))
+
+
+def test_paragraphs_are_alike_from_a_similarity_on(spark):
+    rng, rows, sets = random.Random(9), [], []
+    for i in range(60):  # made-up sets of shingles: earlier ones with some replaced
+        one = set(rng.choice(sets)) if i > 5 else {rng.getrandbits(32) for _ in range(60)}
+        for old in rng.sample(sorted(one), rng.randint(0, 12)):
+            one = one - {old} | {rng.getrandbits(32)}
+        sets.append(one)
+        hashes = np.array(sorted(one), "u4")
+        rows.append((i, 0, 60, i, [1], bytearray(hashes.tobytes())))  # one band for all, so that all are compared
+    df = spark.createDataFrame(rows, "id long, word int, n_words int, name long, bands array<long>, shingles binary")
+    group = list(range(60))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = {r.id: (r.first_id, r.removed) for r in passages.near_paragraphs(df, 0.8).collect()}
+    assert got == {i: (g, g != i) for i, g in enumerate(group) if group.count(g) > 1}
 
 
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
