@@ -97,7 +97,7 @@ def bands(hashes: np.ndarray) -> np.ndarray:
     return keys.view("i8")
 
 
-_PIECES = "array<struct<word: int, n_words: int, name: bigint>>"
+_PIECES = "array<struct<word: int, n_words: int, name: bigint, again: boolean>>"
 _PARAGRAPHS = "array<struct<word: int, n_words: int, name: bigint, bands: array<bigint>, shingles: binary>>"
 
 
@@ -106,16 +106,19 @@ def _lists(sizes: list[int], columns: dict[str, pa.Array]) -> pa.ListArray:
 
 
 def cut_texts(texts: list[str | None]) -> pa.StructArray:
-    """The pieces and the paragraphs (of at least MIN_WORDS words) of each text.  Paragraphs have their band keys and
+    """The pieces and the paragraphs (of at least MIN_WORDS words) of each text.  Pieces tell
+    whether the text has them ``again``.  Paragraphs have their band keys and
     their different shingles, as sorted 32-bit hashes."""
     found: tuple[list, list] = ([], [])
-    keys, sets, sizes = [], [], ([], [])
+    keys, sets, again, sizes = [], [], [np.zeros(0, bool)], ([], [])
     for text in texts:
         words = word_hashes(text)
         for kind, reach in enumerate((PIECE_REACH, PARAGRAPH_REACH)):
             parts = np.stack(named_pieces(words, reach) if len(words) else (np.zeros(0, "i8"),) * 3, 1)
             found[kind].append(parts if kind == 0 else parts[parts[:, 1] >= MIN_WORDS])
             sizes[kind].append(len(found[kind][-1]))
+        again.append(np.ones(sizes[0][-1], bool))
+        again[-1][np.unique(found[0][-1][:, 2], return_index=True)[1]] = False
         runs = (run_hashes(words, SHINGLE_WORDS) >> np.uint64(32)).astype("u4") if len(words) else words
         for start, n, _ in found[1][-1].tolist():
             own = np.unique(runs[start : start + n - SHINGLE_WORDS + 1])
@@ -125,6 +128,7 @@ def cut_texts(texts: list[str | None]) -> pa.StructArray:
     for rows in found:
         word, n_words, name = np.concatenate([np.zeros((0, 3), "i8"), *rows]).T
         columns.append({"word": pa.array(word, pa.int32()), "n_words": pa.array(n_words, pa.int32()), "name": pa.array(name, pa.int64())})
+    columns[0]["again"] = pa.array(np.concatenate(again))
     flat = pa.array(np.concatenate([np.zeros(0, "i8"), *keys]))
     columns[1]["bands"] = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), flat)
     columns[1]["shingles"] = pa.array(sets, pa.binary())
@@ -180,7 +184,8 @@ def near_paragraphs(paragraphs: DataFrame, similarity: float) -> DataFrame:
     Chains of similar ones form a group, of which the first one stays.
     """
     banded = paragraphs.select("name", F.explode("bands").alias("band"))
-    shared = checkpointed(banded.groupBy("band").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("band"))
+    part = F.col("name").bitwiseAND((1 << 31) - 1).cast("int")  # enough to tell names apart
+    shared = checkpointed(banded.groupBy("band").agg(F.min(part).alias("a"), F.max(part).alias("b")).where("a != b").select("band"))
     able = checkpointed(banded.join(shared, "band", "left_semi").distinct())
     sets = paragraphs.select("name", "shingles").join(able.select("name").distinct(), "name", "left_semi").dropDuplicates(["name"])
     rows = able.join(sets, "name").select("band", F.col("name").alias("paragraph"), "shingles")
@@ -197,14 +202,14 @@ def exact_passages(pieces: DataFrame, min_words: int) -> DataFrame:
 
     Parts that occur earlier are to be removed; those that occur here first stay.
     """
-    recurring = checkpointed(pieces.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("id", "word")).alias("first")).where("n > 1").drop("n"))
-    found = pieces.join(recurring, "name").select("id", "word", "n_words", "first", (F.struct("id", "word") != F.col("first")).alias("removed"))
+    recurring = checkpointed(pieces.groupBy("name").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").drop("n"))
+    found = pieces.join(recurring, "name").select("id", "word", "n_words", "first_id", (F.col("again") | (F.col("id") != F.col("first_id"))).alias("removed"))
     order = Window.partitionBy("id").orderBy("word")
     follows = F.coalesce(F.lag(F.col("word") + F.col("n_words")).over(order) == F.col("word"), F.lit(False))
     same = follows & F.coalesce(F.lag("removed").over(order) == F.col("removed"), F.lit(False))
     found = found.withColumns({"new_run": (~follows).cast("int"), "new_part": (~same).cast("int")})
     found = found.withColumns({"run": F.sum("new_run").over(order), "part": F.sum("new_part").over(order)})
-    parts = found.groupBy("id", "run", "part", "removed").agg(F.min("word").alias("word"), F.sum("n_words").cast("int").alias("n_words"), F.min("first.id").alias("first_id"))
+    parts = found.groupBy("id", "run", "part", "removed").agg(F.min("word").alias("word"), F.sum("n_words").cast("int").alias("n_words"), F.min("first_id").alias("first_id"))
     long = F.sum("n_words").over(Window.partitionBy("id", "run")) >= min_words
     return parts.withColumn("long", long).where("long").select("id", "word", "n_words", "first_id", "removed")
 
