@@ -16,6 +16,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -69,6 +70,7 @@ def parse(page: str) -> list[Node]:
     """The page's blocks and, as their leaves, its pieces of text, in page order."""
     nodes = [Node(-1, "html", ["any"])]
     open_blocks, run, links, in_link, at = [0], [], 0, False, 0
+    n_open = Counter()  # open blocks by tag
 
     def end_run() -> None:
         nonlocal links
@@ -102,11 +104,14 @@ def parse(page: str) -> list[Node]:
         elif tag in BLOCKS:
             end_run()
             if closing:
-                if tag in (tags := [nodes[i].tag for i in open_blocks[1:]]):
-                    del open_blocks[len(tags) - tags[::-1].index(tag) :]
+                while n_open[tag]:
+                    ended = nodes[open_blocks.pop()].tag
+                    n_open[ended] -= 1
+                    if ended == tag:
+                        break
                 continue
             if nodes[open_blocks[-1]].tag == "p" or tag in CLOSES and CLOSES.get(nodes[open_blocks[-1]].tag) == CLOSES[tag]:
-                open_blocks.pop()
+                n_open[nodes[open_blocks.pop()].tag] -= 1
             above = nodes[open_blocks[-1]]
             words = {w.lower() for m in _NAMES.finditer(found[3] or "") for w in _NAME_WORD.findall(m[1] or m[2] or m[3] or "")}
             signs = ["any", "tag " + tag, *(["word " + w for w in sorted(words)])]
@@ -116,6 +121,7 @@ def parse(page: str) -> list[Node]:
             signs += ["in aside"] * above.aside + ["article tag"] * (tag in ARTICLE) + ["article word"] * bool(words & ARTICLE_WORDS and not aside)
             nodes.append(Node(open_blocks[-1], tag, signs, "", above.article or tag in ARTICLE, above.aside or aside))
             open_blocks.append(len(nodes) - 1)
+            n_open[tag] += 1
     add(page[at:])
     end_run()
     return nodes

@@ -136,6 +136,8 @@ def _search_shards(k: int, factor: float):
                 if not keys[start, 1]:
                     parts.append((ids, vectors))
                     continue
+                if not parts:  # a shard without candidates
+                    continue
                 tree = tree or VantageTree(*(np.concatenate(p) for p in zip(*parts)))
                 for i in range(0, len(ids), QUERY_ROWS):
                     own = ids[i : i + QUERY_ROWS]
@@ -150,19 +152,19 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query, k: int = 20, fac
     for each row that ``is_query`` (a condition) holds for, the row itself left out.
 
     Ids are whole numbers and not null; equal products rank by id.  Vectors that
-    are null or zero, hold a null or non-finite component or have fewer
-    components than others take no part.  With ``factor`` 1 the search is exact.
+    are null or zero or hold a null or non-finite component take no part, and only
+    vectors with the same number of components are compared.  With ``factor`` 1 the search is exact.
     """
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.where(sound).select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    n, size = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    shards = max(1, -(-n // shard_rows))
-    rows = rows.where(F.size("vector") == (size or 0))
+    shards = max(1, -(-rows.count() // shard_rows))
+    # Numbers of shards; those of different vector lengths are apart.
+    first = F.size("vector").cast("long") * shards
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest of any query.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     kept = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    candidates = kept.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "vector")
-    queries = rows.where("is_query").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "is_query", "id", "vector")
+    candidates = kept.select((first + F.pmod(F.xxhash64("id"), F.lit(shards))).alias("shard"), F.lit(False).alias("is_query"), "id", "vector")
+    queries = rows.where("is_query").select(F.explode(F.sequence(first, first + shards - 1)).alias("shard"), "is_query", "id", "vector")
     found = (
         candidates.unionByName(queries)
         .repartition(shards, "shard")

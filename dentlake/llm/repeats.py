@@ -15,6 +15,7 @@ so only texts around cores that occur twice need be compared:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +35,8 @@ CORE = 120
 PART = 1 << 20
 #: Bytes around cores that are sorted together, unless one core has more.
 SORTED = 1 << 18
-#: Different regions of one core that are sorted in one task.
-SORTED_REGIONS = 1000
+#: Different regions of one core that are sorted in one task: about a million bytes.
+SORTED_REGIONS = (1 << 20) // (2 * (LENGTH - CORE) + 2)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype="u8")
@@ -92,18 +93,33 @@ def core_hashes(text: Column) -> Column:
     return hashes(text)
 
 
+def squeezed(text: Column) -> Column:
+    """Binary texts, each compressed with its length ahead; shuffled whole texts take less room."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        return pa.array([len(t).to_bytes(8, "big") + codec.compress(t, asbytes=True) for t in (x.as_py() for x in texts)], pa.binary())
+
+    return compress(text)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "big"), asbytes=True)
+
+
 _REGION = "array<struct<core: bigint, first: int, n: int, lead: int, around: binary>>"
 
 
 def regions(text: Column, which: Column) -> Column:
-    """The regions of the cores with the given numbers: the core's hash, the first of
-    its strings and how many there are, and the bytes before (``lead``) and after the core."""
+    """The regions of the cores with the given numbers, of squeezed texts: the core's hash, the first
+    of its strings and how many there are, and the bytes before (``lead``) and after the core."""
 
     @F.arrow_udf(_REGION)
     def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         out = []
         for text, chosen in zip(texts, numbers):
-            data = text.as_py()
+            data = unsqueezed(text.as_py())
             rows = cores(data)[np.sort(np.array(chosen.as_py(), "i8"))].tolist()
             out.append([
                 {"core": c, "first": a, "n": b - a + 1, "lead": p - a, "around": data[a:p] + data[p + CORE : b + LENGTH]}
@@ -141,6 +157,20 @@ def shared_strings(around: list[bytes], leads: list[int], cores: list[int]) -> l
     return [_runs(part) for part in np.split(shared, ends[:-1])]
 
 
+def able_to_share(around: list[bytes], leads: list[int], cores: list[int]) -> list[int]:
+    """The regions with half of what a string has beside its core in common with another one.
+
+    A string that two regions share has at least that half before or after the core.
+    """
+    half = (LENGTH - CORE) // 2
+    sides = [
+        ((core, "before", data[at - half : at]) if at >= half else None, (core, "after", data[at : at + half]) if len(data) - at >= half else None)
+        for data, at, core in zip(around, leads, cores)
+    ]
+    counts = Counter(side for both in sides for side in both if side)
+    return [i for i, both in enumerate(sides) if any(counts[side] > 1 for side in both if side)]
+
+
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     for table, starts in whole_groups(batches, "core"):
@@ -150,8 +180,10 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             following = starts[min(group + 1, len(starts) - 1)]
             if end == starts[-1] or sum(map(len, around[begin:following])) > SORTED:
                 cores = np.searchsorted(starts, np.arange(begin, end), "right").tolist()
-                found = shared_strings(around[begin:end], leads[begin:end], cores)
-                yield pa.RecordBatch.from_arrays([pa.array(names[begin:end], pa.int64()), pa.array(found, kind)], ["region", "strings"])
+                able = able_to_share(around[begin:end], leads[begin:end], cores)
+                if able:
+                    found = shared_strings(*([column[i] for i in able] for column in (around[begin:end], leads[begin:end], cores)))
+                    yield pa.RecordBatch.from_arrays([pa.array([names[begin + i] for i in able], pa.int64()), pa.array(found, kind)], ["region", "strings"])
                 begin = end
 
 
@@ -176,7 +208,7 @@ def repeated_strings(docs: DataFrame, id: str, text: str) -> DataFrame:
     placed = docs.select("id", F.posexplode(core_hashes(F.col("text"))).alias("no", "core"))
     recurring = placed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     chosen = placed.join(recurring, "core").groupBy("id").agg(F.collect_list("no").alias("chosen"))
-    cut = docs.join(chosen, "id").select("id", F.explode(regions(F.col("text"), F.col("chosen"))).alias("r")).select("id", "r.*")
+    cut = docs.select("id", squeezed(F.col("text")).alias("text")).join(chosen, "id").select("id", F.explode(regions(F.col("text"), F.col("chosen"))).alias("r")).select("id", "r.*")
     cut = checkpointed(cut.withColumn("region", F.xxhash64("core", "lead", "around")))
     copies = cut.groupBy("region", "core").agg(F.count("*").alias("copies"))
     several = copies.groupBy("core").agg(F.count("*").alias("n_regions")).where("n_regions > 1")

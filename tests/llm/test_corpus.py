@@ -187,11 +187,32 @@ def test_exact_search_finds_what_comparing_all_finds(spark):
     assert nearest.nearest(df.limit(0), "v", "e", F.lit(True)).count() == 0
 
 
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(1, 30)] + [(i, [1.0, 2.0, float(i)], "x") for i in range(50, 53)] + [(99, [1.0], "x")]
+    df = spark.createDataFrame(rows, "v long, e array<double>, id string").repartition(3)
+    got: dict = {}
+    for r in nearest.nearest(df, "v", "e", F.lit(True), k=2, factor=1.0, shard_rows=10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got[3] == [29, 28] and got[29] == [28, 27] and got[50] == [52, 51] and 99 not in got
+
+
+def test_most_neighbours_are_found_with_the_usual_factor(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 16)) + 3 * rng.normal(size=(20, 16))[rng.integers(20, size=3000)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "v long, e array<double>")
+    got: dict = {}
+    for r in nearest.nearest(df, "v", "e", F.col("v") % 50 == 0, shard_rows=1000).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert np.mean([len(got[q] & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q in range(0, 3000, 50)]) >= 0.9
+
+
 def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     words = {"aa": "la le un que est pour", "bb": "der die und ist nicht für", "cc": "the of and is for with"}
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choices(words[k].split(), k=30)), k) for i, k in enumerate(list(words) * 30)]
-    df = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !", "bb"), (902, "the of", None)], "i long, t string, k string")
+    df = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ½ ² ① !", "bb"), (902, "the of", None)], "i long, t string, k string")
     model = language.train(language.training_words(df.where("i < 45"), "t", "k"), steps=80)
     got = df.where("i >= 45").select("i", "k", language.predict_language(F.col("t"), model).alias("p")).collect()
     assert all(r.p.language == r.k and 0 < r.p.score <= 1 for r in got if r.i < 900)
@@ -232,8 +253,9 @@ def test_repeated_strings_go_in_all_places(docs):
 
 def test_no_task_sorts_all_regions_of_a_common_string(spark, monkeypatch):
     rng = random.Random(7)
-    texts = [f"{prose(30, rng)} {SHARED[:300]} {prose(5, rng)}" for _ in range(repeats.SORTED_REGIONS + 50)]
-    compare, most = repeats._compare_regions, 1000
+    texts = [f"{prose(30, rng)} {SHARED[:300]} {prose(5, rng)}" for _ in range(350)]
+    compare, most = repeats._compare_regions, 300
+    monkeypatch.setattr(repeats, "SORTED_REGIONS", most)
 
     def compare_few(batches):
         batches = list(batches)
@@ -312,3 +334,8 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     want = "Title & more\nFirst paragraph, which is long enough to be told from a menu or a notice.\nShort."
     df = spark.createDataFrame([(marked,), (plain,), (None,), ("",), ("<p",)], "page string")
     assert [r[0] for r in df.select(html_text.extract_text(F.col("page"), weights)).collect()] == [want, want, "", "", ""]
+
+
+def test_deeply_nested_pages_take_no_long_time():
+    page = "<div>" * 100_000 + "<p>A text that is long enough to count as a paragraph.</i></p>" + "</section></div>" * 100_000
+    assert len(html_text.parse(page)) > 100_000
