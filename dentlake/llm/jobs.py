@@ -115,12 +115,12 @@ def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, what is left without byte strings that occur more than once."""
-    docs = repeats.drop_repeated_strings(table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text")
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = repeats.drop_repeated_strings(table(spark, tables_dir, "documents").select("doc_id", "text", n_bytes), "doc_id", "text")
     return docs.select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.col("n_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

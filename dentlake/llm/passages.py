@@ -7,9 +7,9 @@ the same places wherever it stands, but for its edges.
 * Short pieces find what recurs exactly.
 * Paragraphs, about ten times as long, find what recurs with changes.  They are
   compared by their sets of five-word shingles: MinHash values are taken in bands,
-  and paragraphs that agree in a whole band are compared exactly.  With 9 bands of
-  3 values, of pairs with a Jaccard similarity of 0.8 over 99.8 % share a band, of
-  pairs with 0.9 all but one in ten million.
+  and paragraphs that agree in a whole band are compared exactly.  With 6 bands of
+  2 values, of pairs with a Jaccard similarity of 0.8 over 99.7 % share a band, of
+  pairs with 0.9 all but one in twenty thousand.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from dentlake.session import checkpointed, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_VALUES = 9, 3
+BANDS, BAND_VALUES = 6, 2
 #: Words on either side of a cut that have no lesser hash.
 PIECE_REACH, PARAGRAPH_REACH = 4, 40
 #: Shorter passages recur by chance, and stay.

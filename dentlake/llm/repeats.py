@@ -251,8 +251,9 @@ def drop_repeated_strings(docs: DataFrame, id: str, text: str, kept: str = "kept
 
     @F.arrow_udf("struct<kept: binary, runs: int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        found = [cut_strings(t.as_py(), s.as_py()) for t, s in zip(texts, spans)]
+        found = [cut_strings(unsqueezed(t.as_py()), s.as_py()) for t, s in zip(texts, spans)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.int32())], ["kept", "runs"])
 
-    joined = docs.join(spans, docs[id] == spans["__id"], "left").withColumn("__cut", cut(data, F.col("__spans")))
-    return joined.withColumns({kept: F.col("__cut.kept"), n_spans: F.col("__cut.runs")}).drop("__id", "__spans", "__cut")
+    joined = docs.withColumn("__data", squeezed(data)).join(spans, docs[id] == spans["__id"], "left")
+    joined = joined.withColumn("__cut", cut(F.col("__data"), F.col("__spans")))
+    return joined.withColumns({kept: F.col("__cut.kept"), n_spans: F.col("__cut.runs")}).drop("__id", "__spans", "__cut", "__data")
