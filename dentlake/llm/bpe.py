@@ -33,7 +33,7 @@ from dentlake.llm.worker_models import kept
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: What one Python worker keeps at most; beyond that it starts afresh.
-MAX_CACHED_PIECES = 300_000
+MAX_CACHED_PIECES = 200_000
 MAX_CACHED_PIECE_CHARS = 40
 MAX_STATES = 120_000
 
