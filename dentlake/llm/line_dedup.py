@@ -6,9 +6,8 @@ and for each of its variants with one word less, and equal keys bring near
 lines together.  Only lines that share one half with another line can have such
 a neighbour; all others are left out before variants are made.
 
-A key is the hash of all words.  For long lines it is the exclusive or of the
-hashes of all neighbouring words, so that a variant's key follows from the line's
-in one step.
+A key is the exclusive or of the hashes of all words with their places, so that
+a variant's key follows from the line's without hashing all words again.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from dentlake.session import checkpointed
 
 #: In shorter lines one word may make the difference; only exact repeats count.
 MIN_WORDS_NEAR = 5
-#: Lines with more words get keys in which neighbours that recur in a line cancel out.
-HASHED_WORDS = 20
 #: What blank lines consist of; they part paragraphs, and stay.
 _BLANK = " \t\r\f\v\u00a0\u3000"
 
@@ -50,15 +47,27 @@ def _variants(lines: DataFrame) -> DataFrame:
     ``sides`` tells which halves other lines share; a word is only left out beyond a
     shared half, as the edit can't be within it.
     """
-    pair = lambda i, j: F.xxhash64(F.get("padded", i), F.get("padded", j))
-    steps = F.transform(F.sequence(F.lit(0), F.size("padded") - 2), lambda i: pair(i, i + 1))
-    lines = lines.withColumn("padded", F.concat(F.array(F.lit("\n")), "words", F.array(F.lit("\n\n"))))
-    n = F.size("words")
-    lines = lines.withColumn("steps", F.when(n > HASHED_WORDS, steps))
-    lines = lines.withColumn("whole", F.aggregate("steps", F.lit(0).cast("long"), lambda key, step: key.bitwiseXOR(step)))
-    change = lambda i: F.get("steps", i - 1).bitwiseXOR(F.get("steps", i)).bitwiseXOR(pair(i - 1, i + 1))
-    others = lambda i: F.xxhash64(F.concat(F.slice("words", 1, i - 1), F.slice("words", i + 1, n)))
-    less = lambda i, m: F.when(m <= HASHED_WORDS, others(i)).otherwise(F.col("whole").bitwiseXOR(change(i)))
+    all_of = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda key, h: key.bitwiseXOR(h))
+    n, width = F.size("words"), F.col("width")
+    # ``moved``: what each word adds to the key when it moves up one place.
+    lines = lines.select(
+        "*",
+        F.greatest(F.lit(8), F.ceil(F.cbrt(n))).cast("int").alias("width"),
+        F.transform("words", lambda word, i: F.xxhash64(word, i).bitwiseXOR(F.xxhash64(word, i - 1))).alias("moved"),
+        all_of(F.transform("words", lambda word, i: F.xxhash64(word, i))).alias("whole"),
+    )
+    # Blocks of ``width`` words, so that no variant has to go through the whole line.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((n - 1) / width).cast("int")), lambda k: all_of(F.slice("moved", k * width + 1, width)))
+    lines = lines.withColumn("blocks", blocks)
+    before = F.transform("blocks", lambda block, k: all_of(F.slice("blocks", 1, k)))
+    lines = lines.withColumns({"before": before, "all_moved": F.col("whole").bitwiseXOR(all_of("blocks"))})
+
+    def less(i: Column) -> Column:
+        """The key without word ``i`` (from 1): the words before it stay, those behind it move up."""
+        inside = F.pmod(i - 1, width)
+        stay = F.get("before", F.floor((i - 1) / width).cast("int")).bitwiseXOR(all_of(F.slice("moved", i - inside, inside)))
+        return F.col("all_moved").bitwiseXOR(F.xxhash64(F.get("words", i - 1), i - 2)).bitwiseXOR(stay)
+
     shared = lambda side: F.col("sides").bitwiseAND(F.lit(1 << side)) != 0
 
     def beyond(first: int, m: Column) -> Column:
@@ -68,9 +77,9 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
     entries = F.concat(
-        F.array(entry("whole", F.when(n <= HASHED_WORDS, F.xxhash64("words")).otherwise(F.col("whole")))),
-        F.transform(beyond(0, n), lambda i: entry("same", F.xxhash64(less(i, n), i))),
-        F.transform(beyond(2, n - 1), lambda i: entry("longer", less(i, n - 1))),
+        F.array(entry("whole", F.col("whole"))),
+        F.transform(beyond(0, n), lambda i: entry("same", F.xxhash64(less(i), i))),
+        F.transform(beyond(2, n - 1), lambda i: entry("longer", less(i))),
     )
     return lines.select("hash", "place", F.inline(entries))
 

@@ -137,9 +137,10 @@ def test_repeated_lines_go_but_for_the_first(docs):
     assert line_dedup.drop_repeated_lines(docs.limit(0), "doc_id", "text").count() == 0
 
 
-def test_lines_one_word_apart_are_found_wherever_the_word_is(spark):
+@pytest.mark.parametrize("shortest, longest", [(3, 12), (21, 90)])
+def test_lines_one_word_apart_are_found_wherever_the_word_is(spark, shortest, longest):
     rng = random.Random(8)
-    lines: list[list[str]] = [rng.choices("ab", k=rng.randint(3, 12)) for _ in range(12)]
+    lines: list[list[str]] = [rng.choices("ab", k=rng.randint(shortest, longest)) for _ in range(12)]
     for _ in range(150):  # made-up lines: earlier ones with up to two words changed, so that words repeat
         words = list(rng.choice(lines))
         for _ in range(rng.randint(0, 2)):
@@ -163,6 +164,16 @@ def test_lines_one_word_apart_are_found_wherever_the_word_is(spark):
     assert gone == {i for i, words in enumerate(lines) if any(near(words, earlier) for earlier in lines[:i])}
 
 
+def test_a_line_with_the_same_word_pairs_in_another_order_hides_no_near_line(spark):
+    # Made-up lines: the first has the pairs of the second, in another order.
+    start, end = [f"s{i}" for i in range(12)], [f"e{i}" for i in range(12)]
+    first, second = start + "p y q p x q".split() + end, start + "p x q p y q".split() + end
+    lines = [first, second, second[:-3] + ["new"] + second[-2:], [f"w{i}" for i in range(30_000)]]
+    lines.append(lines[-1][:20_000] + lines[-1][20_001:])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "id long, t string")
+    assert {r.id for r in line_dedup.repeated_lines(docs, "id", "t").collect()} == {2, 4}
+
+
 def test_short_lines_and_lines_without_spaces_go_and_blank_ones_stay(spark):
     # Made-up texts.
     texts = ["All rights kept.\n\none\n日本語の長い行です", "one\n\n \t\nnew\nAll rights kept.\n日本語の長い行です", "a b c d e\n\na b x d e\na b x d"]
