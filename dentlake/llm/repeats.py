@@ -86,9 +86,12 @@ def cores(data: bytes) -> np.ndarray:
 
 
 def core_hashes(text: Column) -> Column:
+    """48 bits of the hash of each core.  They tell which cores may recur, and take less room in
+    shuffles; ``regions`` gives whole hashes, by which cores that only share these bits part again."""
+
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([cores(t or b"")[:, 0] for t in texts], dtype=object)
+        return pd.Series([cores(t or b"")[:, 0] & ((1 << 48) - 1) for t in texts], dtype=object)
 
     return hashes(text)
 
