@@ -33,15 +33,21 @@ PART_BYTES = 64
 #: Words that a Python worker remembers at most.
 MAX_KNOWN_WORDS = 200_000
 
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @lru_cache
-def letters() -> re.Pattern:
-    """Runs of letters.  Python counts signs such as ½ and ² as parts of words, which they aren't here."""
-    signs = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-    return re.compile(rf"[^\W\d_{signs}]+")
+def number_signs() -> frozenset[str]:
+    """Signs such as ½ and ², which regular expressions count as parts of words."""
+    return frozenset(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
 
 
+def find_words(text: str) -> list[str]:
+    """Runs of letters."""
+    if not text.isascii() and not number_signs().isdisjoint(text):
+        text = text.translate(dict.fromkeys(map(ord, number_signs()), " "))
+    return _LETTERS.findall(text)
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
@@ -204,7 +210,7 @@ class Reader:
     """Adds up the words of whole texts and remembers the sums of each word."""
 
     def __init__(self, model: Model):
-        self.model, self.find_words = model, letters().findall
+        self.model = model
         self.places: dict[str, int] = {}
         self.sums = np.zeros((MAX_KNOWN_WORDS, len(model.languages) + 1), "f4")  # the last column counts bytes
 
@@ -223,7 +229,7 @@ class Reader:
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        split = [self.find_words(t or "") if self.model.languages else [] for t in texts]
+        split = [find_words(t or "") if self.model.languages else [] for t in texts]
         self.learn(set().union(*split))
         found = []
         for words in split:
