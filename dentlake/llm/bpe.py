@@ -136,13 +136,12 @@ class Transducer:
 
     def move(self, key: int) -> int:
         """The next state and, in the lower bits, the last token of what has been read."""
-        byte, paths, last = key & 255, [], -1
+        byte, paths, last, child, ending = key & 255, [], -1, self.nodes.get, self.ending
         for path in self.states[key >> 8]:
-            node = self.nodes.get(path & _AT | byte)
-            if node is not None:
-                paths.append(path & ~_AT | node)
-                token = self.ending[node >> 8]
-                if last < 0 <= token and self.may_follow((path >> _AT_BITS) - 1, token):
+            at = path & _AT
+            if node := child(at | byte):
+                paths.append(path - at + node)
+                if last < 0 <= (token := ending[node >> 8]) and self.may_follow((path >> _AT_BITS) - 1, token):
                     last = token
         paths.append(last + 1 << _AT_BITS)
         state = tuple(paths)
@@ -155,11 +154,11 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:  # a whole piece that is a token needs no merges
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES or len(self.stays) > MAX_STATES:
+        if len(self.states) > MAX_STATES or len(self.stays) > 2 * MAX_STATES:
             self.clear()
-        number, moves, lasts, out = 0, self.moves, [], []
+        number, known, lasts, out, is_long = 0, self.moves.get, [], [], len(piece) > MIN_EMITTED
         for at, byte in enumerate(piece):
-            found = moves.get(number << 8 | byte)
+            found = known(number << 8 | byte)
             if found is None:
                 # One new state a piece: what pieces seldom have in common isn't kept.
                 found = self.move(number << 8 | byte)
@@ -167,30 +166,30 @@ class Transducer:
                 return out + self.follow(self.states[found >> _NODE_BITS], piece[at + 1 :], lasts)
             number = found >> _NODE_BITS
             lasts.append(found & _NODE)
-            if len(lasts) > MIN_EMITTED and len(self.states[number]) == 1:
+            if is_long and len(lasts) > MIN_EMITTED and len(self.states[number]) == 1:
                 out += self.certain(lasts)
                 lasts = []
         return out + self.certain(lasts)
 
     def follow(self, paths: Iterable[int], rest: bytes, lasts: list[int]) -> list[int]:
         """The tokens of a piece whose first bytes led to ``paths``, without keeping states."""
-        child, ending, stays, out = self.nodes.get, self.ending, self.stays, []
+        child, ending, known, out = self.nodes.get, self.ending, self.stays.get, []
+        is_long = len(lasts) + len(rest) > MIN_EMITTED
         for byte in rest:
             open_paths, last = [], -1
             for path in paths:
-                node = child(path & _AT | byte)
-                if node is not None:
-                    path += node - (path & _AT)
-                    open_paths.append(path)
+                at = path & _AT
+                if node := child(at | byte):
+                    open_paths.append(path - at + node)
                     if last < 0 <= (token := ending[node >> 8]):
                         before = (path >> _AT_BITS) - 1
-                        fits = stays.get((before << 32) + token)
-                        if self.may_follow(before, token) if fits is None else fits:
+                        fits = known((before << 32) + token)
+                        if fits or fits is None and self.may_follow(before, token):
                             last = token
             open_paths.append(last + 1 << _AT_BITS)
             paths = open_paths
             lasts.append(last)
-            if len(lasts) > MIN_EMITTED and len(paths) == 1:
+            if is_long and len(lasts) > MIN_EMITTED and len(paths) == 1:
                 out += self.certain(lasts)
                 lasts = []
         return out + self.certain(lasts)
