@@ -26,8 +26,9 @@ _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: A-Z in lower case; all other ASCII but letters and digits as a space.
 _PLAIN = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
-_HITS = "struct<n_words: bigint, spans: array<struct<first: int, last: int>>, items: array<string>>"
-_HITS_ARROW = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), ("items", pa.list_(pa.string()))])
+_HITS = "struct<n_words: bigint, spans: array<struct<first: int, last: int>>, items: array<string>, places: array<struct<start: int, end: int>>>"
+_PAIRS = {names: pa.list_(pa.struct([(n, pa.int32()) for n in names])) for names in (("first", "last"), ("start", "end"))}
+_HITS_ARROW = pa.struct([("n_words", pa.int64()), ("spans", _PAIRS["first", "last"]), ("items", pa.list_(pa.string())), ("places", _PAIRS["start", "end"])])
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -108,7 +109,7 @@ class ItemAutomaton:
         return self.known[state, length]
 
     def matches(self, text: bytes | None) -> dict:
-        """Words in the text, spans of hit words (first and last number) and the items hit."""
+        """Words in the text, spans of hit words (first and last number), the items hit, and the bytes of each span."""
         moves, link, lengths, shortest = self.next, self.link, self.length, self.shortest
         state = length = 0
         spans: list[tuple[int, int]] = []
@@ -129,7 +130,13 @@ class ItemAutomaton:
                             first = min(first, spans.pop()[0])
                         spans.append((first, i))
                         items |= names
-        return {"n_words": len(sequence), "spans": [{"first": a, "last": b} for a, b in spans], "items": sorted(items)}
+        at = [m.span() for m in _WORD.finditer(text)] if spans else []
+        return {
+            "n_words": len(sequence),
+            "spans": [{"first": a, "last": b} for a, b in spans],
+            "items": sorted(items),
+            "places": [{"start": at[a][0], "end": at[b][1]} for a, b in spans],
+        }
 
 
 def _matcher(known: Broadcast, window: int):
@@ -144,7 +151,8 @@ def _matcher(known: Broadcast, window: int):
 
 def find_passages(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str, to: str = "hits", window: int = WINDOW) -> DataFrame:
     """``docs`` with a column ``to``: words in the whole text, spans of words that
-    lie in a window of an item, and the ids (as text) of the items of these windows.
+    lie in a window of an item, the ids (as text) of the items of these windows,
+    and the bytes from the start to the end of each span.
 
     Null texts have no words; items without words match nothing; an item
     without an id is matched but not named.  A column ``to`` that ``docs`` has
@@ -163,6 +171,7 @@ def find_passages(docs: DataFrame, text: str, items: DataFrame, item_id: str, it
             before["n_words"].alias("n_words"),
             F.concat(before["spans"], found["spans"]).alias("spans"),
             F.array_union(before["items"], found["items"]).alias("items"),
+            F.concat(before["places"], found["places"]).alias("places"),
         ))
     return docs
 
@@ -172,23 +181,18 @@ def hit_words(hits: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(hits["spans"], lambda s: F.sequence(s["first"], s["last"]))))).cast("long")
 
 
-def cut_words(text: bytes | None, spans: list[dict] | None) -> str | None:
-    """The text without the bytes from the first to the last word of each span."""
-    if text is None:
-        return None
-    places, kept, at = [m.span() for m in _WORD.finditer(text)] if spans else [], [], 0
-    for span in sorted(spans or (), key=lambda s: s["first"]):
-        kept.append(text[at : max(at, places[span["first"]][0])])
-        at = max(at, places[span["last"]][1])
-    return b"".join([*kept, text[at:]]).decode("utf-8", "replace")
+def without_places(text: Column, places: Column) -> Column:
+    """The text without the bytes at ``places``, which may overlap.
 
-
-def without_spans(text: Column, hits: Column) -> Column:
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_words(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.string())
-
-    return cut(text.cast("binary"), hits["spans"])
+    Spark cuts by itself: a second Python function after the one that finds the
+    places would need a second Python worker, and its memory, for every task.
+    """
+    data = text.cast("binary")
+    piece = lambda at, until: F.array(F.substring(data, at + 1, until - at).cast("string"))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+    cut = lambda done, p: F.struct(F.greatest(done["at"], p["end"]).alias("at"), F.concat(done["kept"], piece(done["at"], p["start"])).alias("kept"))
+    rest = lambda done: F.array_join(F.concat(done["kept"], piece(done["at"], F.octet_length(data))), "")
+    return F.make_valid_utf8(F.aggregate(F.array_sort(places), none, cut, rest))
 
 
 def remove_passages(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str, window: int = WINDOW, max_share: float = 0.5) -> DataFrame:
@@ -197,5 +201,5 @@ def remove_passages(docs: DataFrame, text: str, items: DataFrame, item_id: str,
     hits = "__passage_hits"
     found = find_passages(docs, text, items, item_id, item_text, hits, window)
     few = hit_words(F.col(hits)) <= max_share * F.col(hits)["n_words"]
-    cut = F.when(F.size(F.col(hits)["spans"]) > 0, without_spans(F.col(text), F.col(hits))).otherwise(F.col(text))
+    cut = F.when(F.size(F.col(hits)["spans"]) > 0, without_places(F.col(text), F.col(hits)["places"])).otherwise(F.col(text))
     return found.where(few).withColumn(text, cut).drop(hits)

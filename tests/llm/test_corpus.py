@@ -243,6 +243,17 @@ def test_benchmark_passages_are_found_and_removed(spark, docs):
     assert 3 not in left and inside not in left[4] and left[12] == TEXTS[12] and left[0] is None
 
 
+def test_passages_are_cut_in_one_python_step(spark, monkeypatch):
+    """Every further step would take a Python worker of its own for each task."""
+    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 30)
+    df = spark.createDataFrame([(1, "é one TWO, three ü. 4 five six, seven end"), (2, "é"), (3, None), (4, "five")], "i long, t string")
+    items = spark.createDataFrame([(1, "one two three"), (2, "three ü 4"), (3, "six seven"), (4, "five five five"), (5, "seven x")], "item long, words string")
+    left = decontaminate.remove_passages(df, "t", items, "item", "words", max_share=0.9)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.i: r.t for r in left.collect()} == {1: "é  five  end", 2: "é", 3: None, 4: "five"}
+
+
 @given(st.lists(st.integers(0, 3), max_size=40))
 def test_suffixes_are_in_lexicographic_order(symbols):
     assert suffix_order(np.array(symbols, "i8")).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:])
